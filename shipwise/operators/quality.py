@@ -287,3 +287,64 @@ def run_checks(models: Mapping[str, DataFrame],
                      for c, p, f in checks.relationships)
     result = reduce(DataFrame.unionByName, parts)
     return result.withColumn("passed", F.col("failures") == 0)
+
+
+# --- row-level validation ------------------------------------------------------------
+
+# Raw order columns that must not be NULL, checked row by row.
+ROW_REQUIRED_COLUMNS = (
+    "order_item_id", "order_id", "order_customer_id", "late_delivery_risk", "shipping_mode",
+    "delivery_status", "market", "order_date", "shipping_date", "days_for_shipping_real", "sales",
+)
+ROW_ACCEPTED_VALUES = (
+    ("late_delivery_risk", LATE_FLAG_VALUES), ("shipping_mode", SHIPPING_MODES),
+    ("delivery_status", DELIVERY_STATUSES), ("market", MARKETS),
+    ("customer_segment", CUSTOMER_SEGMENTS),
+)
+REPEATED_ITEM_RULE = "repeated_item"
+
+
+def row_rules(raw: DataFrame) -> DataFrame:
+    """Each raw row with ``rules``: the names of the row-local rules it breaks.
+
+    Row-local rules need no other row, so a stream can apply them batch by
+    batch; the repeated-item rule is added by :func:`order_line_violations`.
+    """
+    rules = ([F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in ROW_REQUIRED_COLUMNS]
+             + [F.when(_outside(c, v), F.lit(f"value_{c}")) for c, v in ROW_ACCEPTED_VALUES]
+             + [F.when(_late_flag_broken(), F.lit("late_flag")),
+                F.when(_shipping_days_broken(*SHIPPING_DAYS_RANGE), F.lit("shipping_days"))])
+    return raw.withColumn("rules", F.filter(F.array(*rules), lambda r: r.isNotNull()))
+
+
+def repeated_item_ids(raw: DataFrame) -> DataFrame:
+    """Item ids held by more than one row (partial counts before the shuffle)."""
+    return (raw.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select("order_item_id", F.lit(True).alias("_repeated")))
+
+
+def with_all_rules(checked: DataFrame) -> DataFrame:
+    """Add the repeated-item rule to rows that already carry their row-local ``rules``.
+
+    The repeated ids are a small aggregate; the join back is broadcast by
+    adaptive execution when that set is small and shuffled otherwise.
+    """
+    flagged = checked.join(repeated_item_ids(checked), on="order_item_id", how="left")
+    return flagged.withColumn(
+        "rules",
+        F.when(F.col("_repeated"), F.concat(F.col("rules"), F.array(F.lit(REPEATED_ITEM_RULE))))
+        .otherwise(F.col("rules"))).drop("_repeated")
+
+
+def order_line_violations(raw: DataFrame) -> DataFrame:
+    """One row per (input row, broken rule): order_item_id, order_id, rule."""
+    return violations_of(with_all_rules(row_rules(raw)))
+
+
+def violations_of(checked: DataFrame) -> DataFrame:
+    return checked.select("order_item_id", "order_id", F.explode("rules").alias("rule"))
+
+
+def clean_rows(checked: DataFrame) -> DataFrame:
+    """Rows breaking no rule, in the raw order table's columns."""
+    return checked.where(F.size("rules") == 0).drop("rules")

@@ -60,6 +60,7 @@ DEPENDS_ON = {
     "traffic_to_sales_by_product": ("raw_orders", "stg_web_traffic"),
     "days_late_distribution": ("fct_orders",),
     "customer_tier_late_profile": ("dim_customers",),
+    "merge_order_updates": (),
 }
 
 # Queries whose SQL is another model's file under a different name.

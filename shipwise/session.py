@@ -8,6 +8,7 @@ which is only ever done for local runs and tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -78,6 +79,13 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}"
 
 
+def source_key(root: str) -> str:
+    """A folder name that identifies an input folder (its name plus a short digest)."""
+    clean = root.rstrip("/")
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(clean))
+    return f"{name}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of a job."""
     return f"{checkpoint_root(spark)}/shipwise-runs/{name}-{uuid.uuid4().hex[:12]}"
