@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from shipwise.ml import encoding
 
 FEATURES = "features"
 WEIGHT = "weight"
+# Spark's trees take no missing values; a missing number becomes this value,
+# below any real one, so a split can still send missing values their own way.
+MISSING_NUMBER = -1.0e9
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,20 @@ def classifier(candidate: Candidate, label: str) -> GBTClassifier:
         seed=candidate.seed, cacheNodeIds=True, checkpointInterval=10)
 
 
+def filled_column(name: str) -> str:
+    return f"{name}__filled"
+
+
 def feature_inputs(categorical: Sequence[str], numeric: Sequence[str]) -> list[str]:
-    return [encoding.code_column(c) for c in categorical] + list(numeric)
+    return [encoding.code_column(c) for c in categorical] + [filled_column(c) for c in numeric]
+
+
+def missing_number_stage(numeric: Sequence[str]) -> SQLTransformer:
+    """Copies of the numeric features with NULL and NaN replaced by ``MISSING_NUMBER``."""
+    parts = [f"CASE WHEN `{c}` IS NULL OR isnan(CAST(`{c}` AS DOUBLE)) THEN {MISSING_NUMBER} "
+             f"ELSE CAST(`{c}` AS DOUBLE) END AS `{filled_column(c)}`" for c in numeric]
+    body = ", ".join(parts) if parts else "1 AS `__no_numeric`"
+    return SQLTransformer(statement=f"SELECT *, {body} FROM __THIS__")
 
 
 def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
@@ -79,12 +94,12 @@ def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
     scoring and saving carry the encoders with the trees.
     """
     encoder_stages = list(encoding.fit_encoder(all_rows, categorical).stages) if categorical else []
-    encoded = PipelineModel(stages=encoder_stages).transform(train) if encoder_stages else train
+    prepare = encoder_stages + [missing_number_stage(numeric)]
+    encoded = PipelineModel(stages=prepare).transform(train)
     head = Pipeline(stages=[
-        VectorAssembler(inputCols=feature_inputs(categorical, numeric), outputCol=FEATURES,
-                        handleInvalid="keep"),
+        VectorAssembler(inputCols=feature_inputs(categorical, numeric), outputCol=FEATURES),
         classifier(candidate, label)]).fit(encoded)
-    return PipelineModel(stages=encoder_stages + list(head.stages))
+    return PipelineModel(stages=prepare + list(head.stages))
 
 
 def booster(model: PipelineModel) -> GBTClassificationModel:

@@ -181,11 +181,8 @@ def _prediction_columns(scored: DataFrame, name: str) -> DataFrame:
 
 
 def _predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    encoded = PipelineModel(stages=model.stages[:-2]).transform(rows)
-    scored = models.score(model, encoded, [c for c in encoded.columns
-                                           if not c.endswith("__text") and
-                                           not c.endswith("__index")])
-    return _prediction_columns(scored, name)
+    keep = [encoding.code_column(c) for c in TRAINING_CATEGORICAL] + list(TRAINING_NUMERIC) + [LABEL]
+    return _prediction_columns(models.score(model, rows, keep), name)
 
 
 def prediction_table(spark: SparkSession, root: str) -> DataFrame:
