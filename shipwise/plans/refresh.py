@@ -242,3 +242,12 @@ def refresh_fct_incremental(spark: SparkSession, root: str, as_of: str | None =
     store.apply(extracts.read_extract(spark, root, extracts.ORDERS),
                 extracts.read_extract(spark, root, extracts.ORDER_UPDATES), as_of)
     return store.current(as_of)
+
+
+ORDER_REPORTS = ("rpt_delivery_kpis", "rpt_revenue_analysis", "rpt_risk_prediction")
+
+
+def load_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A stored report from a refresh target; the order reports come sorted by month."""
+    df = spark.read.parquet(f"{target.rstrip('/')}/{name}")
+    return df.orderBy(F.col("order_month").asc_nulls_last()) if name in ORDER_REPORTS else df
