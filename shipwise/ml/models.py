@@ -8,8 +8,9 @@ distributed training set; only the trees come back to the driver.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -39,15 +40,20 @@ class Candidate:
     step_size: float = 0.1
     feature_subset: str = "0.8"
     seed: int = 42
-    max_bins: int = 256
-    extra: dict = field(default_factory=dict)
+    max_bins: int = 32
 
     def params(self) -> dict[str, str]:
         return {"trees": str(self.trees), "max_depth": str(self.max_depth),
                 "learning_rate": str(self.step_size),
                 "row_sampling": str(self.subsampling_rate),
                 "feature_sampling": self.feature_subset,
-                "min_rows_per_leaf": str(self.min_instances_per_node), "seed": str(self.seed)}
+                "min_rows_per_leaf": str(self.min_instances_per_node), "seed": str(self.seed),
+                "bins": str(self.max_bins)}
+
+    def tag(self) -> str:
+        """Name plus a digest of the settings, naming the folder a fit is stored in."""
+        digest = hashlib.sha1(repr(sorted(self.params().items())).encode()).hexdigest()[:8]
+        return f"{self.name}-{digest}"
 
 
 # First candidate: 200 trees of depth up to 6, rows and features sampled at 0.8.

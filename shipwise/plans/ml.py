@@ -30,7 +30,7 @@ from shipwise.ml.features import (
     training_features as training_rows,
 )
 from shipwise.operators import marts, snapshots, staging
-from shipwise.session import run_folder, source_key, table_path
+from shipwise.session import checkpoint_root, run_folder, source_key, table_path
 from shipwise.sources import extracts, fs
 from shipwise.sources.sinks import export_csv, read_json_object, write_json_object
 from shipwise.plans import refresh
@@ -57,6 +57,10 @@ def _fingerprint(spark: SparkSession, root: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
+def _digest(values) -> str:
+    return hashlib.sha1("|".join(values).encode()).hexdigest()[:8]
+
+
 def ml_folder(spark: SparkSession, root: str) -> str:
     return table_path(spark, f"ml/{source_key(root)}-{_fingerprint(spark, root)}")
 
@@ -97,6 +101,7 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
 def _split(rows: DataFrame) -> DataFrame:
     # Written once to the shared checkpoint folder: the split's quota search
     # and every later fit read the same rows without recomputing the draw.
+    checkpoint_root(rows.sparkSession)
     return sampling.stratified_split(rows, LABEL, KEY, TEST_FRACTION, SEED).checkpoint()
 
 
@@ -118,7 +123,7 @@ def _weighted_train(split: DataFrame) -> DataFrame:
 def fitted(spark: SparkSession, root: str, candidate: models.Candidate,
            split: DataFrame | None = None) -> PipelineModel:
     """A candidate fitted on the training split of the nine features (stored and reused)."""
-    path = f"{ml_folder(spark, root)}/training/{candidate.name}"
+    path = f"{ml_folder(spark, root)}/training/{candidate.tag()}"
 
     def fit():
         rows = split if split is not None else _split(training_features(spark, root))
@@ -225,7 +230,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
         model = fitted(spark, root, candidate, split)
         scores = _evaluate(spark, model, test)
         record_run(spark, f"{folder}/runs", EXPERIMENT, candidate.name, candidate.params(),
-                   scores, f"{folder}/training/{candidate.name}")
+                   scores, f"{folder}/training/{candidate.tag()}")
         results.append((position, candidate, model, scores))
     best = max(results, key=lambda r: (r[3]["auc"] if r[3]["auc"] is not None else -1.0, -r[0]))
     _, candidate, model, _ = best
@@ -298,12 +303,13 @@ def drop_unusable_features(spark: SparkSession, root: str) -> DataFrame:
 def feature_selection_job(spark: SparkSession, root: str, min_ratio: float = MIN_RATIO) -> DataFrame:
     """Rank the usable candidates by mean |SHAP| of a boosted model fitted on all rows."""
     folder = ml_folder(spark, root)
+    checkpoint_root(spark)
     encoded = _encoded_candidates(spark, root).checkpoint()
     usable = usable_features(encoded)
     kept = [r["feature"] for r in usable.where("kept").collect()]
     kept = [c for c in CANDIDATE_COLUMNS if c in kept]
     weight = sampling.class_weight(encoded, LABEL).first()["positive_weight"] or 1.0
-    path = f"{folder}/selection/{models.BOOSTED_TREES.name}"
+    path = f"{folder}/selection/{models.BOOSTED_TREES.tag()}"
 
     def fit():
         return models.fit_candidate(models.BOOSTED_TREES, LABEL, (), kept, encoded,
@@ -344,7 +350,7 @@ def retrain_with_selected_features(spark: SparkSession, root: str) -> DataFrame:
     test = split.where(F.col("is_test")).drop("is_test")
     out = []
     for position, candidate in enumerate(models.CANDIDATES):
-        path = f"{folder}/retrained/{candidate.name}"
+        path = f"{folder}/retrained/{candidate.tag()}-{_digest(selected)}"
         model = _stored_or_fit(path, spark, lambda c=candidate: models.fit_candidate(
             c, LABEL, categorical, numeric, split, _weighted_train(split)))
         scores = _evaluate(spark, model, test)
@@ -353,7 +359,9 @@ def retrain_with_selected_features(spark: SparkSession, root: str) -> DataFrame:
                    scores, path)
         out.append((position, candidate.name, scores))
     best = max(out, key=lambda r: (r[2]["auc"] if r[2]["auc"] is not None else -1.0, -r[0]))
-    models.save(models.load(f"{folder}/retrained/{best[1]}"), f"{folder}/retrained_winner")
+    winner = next(c for c in models.CANDIDATES if c.name == best[1])
+    models.save(models.load(f"{folder}/retrained/{winner.tag()}-{_digest(selected)}"),
+                f"{folder}/retrained_winner")
     rows_out = [(name, selected, s["auc"], s["accuracy"], s["precision"], s["recall"], s["f1"],
                  name == best[1]) for _, name, s in out]
     return spark.createDataFrame(rows_out, "model_used string, features array<string>, "
