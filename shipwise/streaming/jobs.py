@@ -1,8 +1,8 @@
 """Streaming jobs of ``(spark, root)``: run a stream over the extract to completion, read its report.
 
-Checkpoints and outputs live under the shared checkpoint folder, one folder
-per job and input, so a second run over the same input resumes from its
-checkpoint and finds nothing new, and the report it returns is unchanged.
+Each job's output and checkpoint live side by side under the warehouse
+folder, one folder per job and input, so a second run over the same input
+resumes from its checkpoint, finds nothing new and returns the same report.
 """
 
 from __future__ import annotations
@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.operators import quality
 from shipwise.session import checkpoint_root, source_key, table_path
-from shipwise.sources import extracts
+from shipwise.sources import extracts, fs
 from shipwise.sources.sinks import overwrite_table
 from shipwise.streaming import reports as sr
 
 
 def stream_folders(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    key = source_key(root)
-    return (table_path(spark, f"streams/{job}/{key}"),
-            f"{checkpoint_root(spark)}/shipwise-streams/{job}/{key}")
+    """Output and checkpoint folders of a job over an input, side by side.
+
+    Keeping the checkpoint next to the output means they are created and
+    removed together: a checkpoint never claims batches whose output is gone.
+    """
+    checkpoint_root(spark)
+    base = table_path(spark, f"streams/{job}/{source_key(root)}")
+    return f"{base}/data", f"{base}/checkpoint"
 
 
 def _run(partials: DataFrame, out: str, checkpoint: str) -> None:
@@ -34,9 +39,10 @@ def stream_web_traffic_report(spark: SparkSession, root: str,
     """Web traffic report kept by a stream over the access log."""
     out, checkpoint = stream_folders(spark, "web_traffic_report", root)
     stream = sr.read_stream(spark, root, extracts.ACCESS_LOG, max_files_per_trigger)
-    _run(sr.web_visit_partials(sr.web_stream_stage(stream)), out, checkpoint)
+    partials = sr.web_visit_partials(sr.web_stream_stage(stream))
+    _run(partials, out, checkpoint)
     return sr.web_traffic_report_from_partials(
-        sr.latest_partials(spark, out, sr.WEB_PARTIAL_KEYS))
+        sr.latest_partials(spark, out, sr.WEB_PARTIAL_KEYS, partials.schema))
 
 
 def stream_hourly_visits(spark: SparkSession, root: str,
@@ -44,8 +50,10 @@ def stream_hourly_visits(spark: SparkSession, root: str,
     """Visits and distinct visitors per event-time hour and department, from a stream."""
     out, checkpoint = stream_folders(spark, "hourly_visits", root)
     stream = sr.read_stream(spark, root, extracts.ACCESS_LOG, max_files_per_trigger)
-    _run(sr.hourly_visit_partials(sr.web_stream_stage(stream)), out, checkpoint)
-    return sr.hourly_visits_from_partials(sr.latest_partials(spark, out, sr.HOURLY_PARTIAL_KEYS))
+    partials = sr.hourly_visit_partials(sr.web_stream_stage(stream))
+    _run(partials, out, checkpoint)
+    return sr.hourly_visits_from_partials(
+        sr.latest_partials(spark, out, sr.HOURLY_PARTIAL_KEYS, partials.schema))
 
 
 def stream_delivery_kpis(spark: SparkSession, root: str,
@@ -53,9 +61,10 @@ def stream_delivery_kpis(spark: SparkSession, root: str,
     """Delivery KPI report kept by a stream over the order extract."""
     out, checkpoint = stream_folders(spark, "delivery_kpis", root)
     stream = sr.read_stream(spark, root, extracts.ORDERS, max_files_per_trigger)
-    _run(sr.delivery_order_partials(sr.order_stream_fact(stream)), out, checkpoint)
+    partials = sr.delivery_order_partials(sr.order_stream_fact(stream))
+    _run(partials, out, checkpoint)
     return sr.delivery_kpis_from_partials(
-        sr.latest_partials(spark, out, sr.DELIVERY_PARTIAL_KEYS))
+        sr.latest_partials(spark, out, sr.DELIVERY_PARTIAL_KEYS, partials.schema))
 
 
 # --- row validation -----------------------------------------------------------------------
@@ -71,6 +80,8 @@ def _checked_batches(spark: SparkSession, root: str, max_files_per_trigger: int
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if not fs.exists(spark, out):
+        return spark.createDataFrame([], checked.schema)
     return spark.read.parquet(out).drop(sr.BATCH_COLUMN)
 
 

@@ -18,10 +18,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shipwise.functions import EARLY, EXACT_SUM_TYPE, LATE, ON_TIME, percent_half_up, time_of_day
 from shipwise.operators import marts, reports, staging
-from shipwise.sources import extracts
+from shipwise.sources import extracts, fs
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_COLUMN = "stream_batch"
@@ -59,11 +60,15 @@ def run_partials(partials: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
-def latest_partials(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+def latest_partials(spark: SparkSession, out: str, keys: Sequence[str],
+                    schema: StructType) -> DataFrame:
     """The newest partial of every key across all written batches.
 
     Partials only grow, so the newest is the one from the highest batch id.
+    A stream that has written no batch yet has no partials.
     """
+    if not fs.exists(spark, out):
+        return spark.createDataFrame([], schema)
     written = spark.read.parquet(out)
     newest = F.max_by(F.struct(*[c for c in written.columns if c not in keys
                                  and c != BATCH_COLUMN]), F.col(BATCH_COLUMN))
