@@ -61,6 +61,11 @@ DEPENDS_ON = {
     "days_late_distribution": ("fct_orders",),
     "customer_tier_late_profile": ("dim_customers",),
     "merge_order_updates": (),
+    "training_features": ("fct_orders",),
+    "candidate_features": ("fct_orders", "stg_products"),
+    "label_profile": ("fct_orders",),
+    "label_encode": ("training_features",),
+    "drop_unusable_features": ("candidate_features",),
 }
 
 # Queries whose SQL is another model's file under a different name.

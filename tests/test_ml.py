@@ -157,3 +157,15 @@ def test_feature_without_splits_gets_zero(spark, tmp_path):
     prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
     vals = shap.explain(spark, prepared, ensemble, KEY, ["a", "const"]).toPandas()
     assert (vals.loc[vals.feature == "const", "shap_value"] == 0).all()
+
+
+@pytest.mark.parametrize("name", ["training_features", "candidate_features", "label_profile",
+                                  "label_encode", "drop_unusable_features"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_model_inputs_match_sql(spark, request, folder, name):
+    from shipwise.operators import sql as reference_sql
+    from tests.support import assert_same_rows, duck, spark_frame, sql_frame
+    root = request.getfixturevalue(folder)
+    actual = spark_frame(getattr(ml_jobs, name)(spark, root))
+    expected = sql_frame(duck(root), reference_sql.compose(name))
+    assert_same_rows(actual, expected)
