@@ -1,7 +1,7 @@
 """Exact, reproducible row selection: the stratified train/test split and fixed-size samples.
 
-Every row gets a seeded 64-bit hash of its key and its occurrence number
-among rows with that key (so repeated rows are drawn independently). A class
+Every row gets a seeded 64-bit hash of its key, its content and its copy
+number among identical rows (so repeated rows are drawn independently). A class
 takes the ``quota`` rows with the smallest hashes. The cut-off is found by
 counting rows per hash prefix (a small aggregate) and narrowing to the
 prefix where the quota ends, until that prefix holds few enough rows to
@@ -14,22 +14,42 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH = "_draw_hash"
 OCCURRENCE = "_draw_occurrence"
 PREFIX_SHIFTS = (48, 32, 16, 0)
+# Copies of one row re-created by one task at most.
+COPY_CHUNK = 100_000
 # Rows of a boundary prefix small enough to rank on the driver.
 EXACT_RANK_ROWS = 100_000
 
 
-def with_draw_hash(df: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add a seeded hash of (key, occurrence of the key); ties among identical rows are harmless."""
-    others = [F.col(c) for c in df.columns if c != key]
-    occ = F.row_number().over(Window.partitionBy(key).orderBy(*others)) if others else F.lit(1)
-    return (df.withColumn(OCCURRENCE, occ)
-            .withColumn(HASH, F.xxhash64(F.lit(seed), F.col(key), F.col(OCCURRENCE))))
+def with_draw_hash(df: DataFrame, key: str, seed: int, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Add a seeded hash per row of (key, row content, copy number).
+
+    Identical rows are first counted by a grouped aggregate (map-side
+    combined, so a huge group of copies never reaches one task as rows),
+    then expanded back with a copy number so each copy is drawn on its own.
+    A row with more than ``chunk`` copies is expanded in chunks spread over
+    the cluster, so even a content holding a third of all rows is re-created
+    by many tasks.
+    """
+    cols = df.columns
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    last_chunk = F.floor((F.col("_copies") - 1) / chunk)
+    few = copies.where(F.col("_copies") <= chunk).withColumn("_chunk", F.lit(0).cast("bigint"))
+    many = (copies.where(F.col("_copies") > chunk)
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+            .repartition(F.xxhash64(*cols, F.col("_chunk"))))
+    first = F.col("_chunk") * chunk + 1
+    upto = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk)
+    rows = (few.unionByName(many)
+            .withColumn(OCCURRENCE, F.explode(F.sequence(first, upto)))
+            .drop("_copies", "_chunk"))
+    content = F.xxhash64(*[F.col(c) for c in cols])
+    return rows.withColumn(HASH, F.xxhash64(F.lit(seed), F.col(key), content, F.col(OCCURRENCE)))
 
 
 def _order_tuple(row) -> tuple:

@@ -41,6 +41,9 @@ EXPLAIN_ROWS = 5000
 SELECTION_EXPLAIN_ROWS = 10000
 MIN_RATIO = 0.01
 EXPERIMENT = "late_delivery"
+# Part of the stored-model folder name; changes whenever the split or the
+# feature preparation changes, so older fits are never reused.
+STORE_VERSION = "v2"
 
 
 # --- storage ---------------------------------------------------------------------------
@@ -62,7 +65,7 @@ def _digest(values) -> str:
 
 
 def ml_folder(spark: SparkSession, root: str) -> str:
-    return table_path(spark, f"ml/{source_key(root)}-{_fingerprint(spark, root)}")
+    return table_path(spark, f"ml/{STORE_VERSION}/{source_key(root)}-{_fingerprint(spark, root)}")
 
 
 def _stored_or_fit(path: str, spark: SparkSession, fit) -> PipelineModel:
