@@ -9,6 +9,7 @@ distributed training set; only the trees come back to the driver.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -92,6 +93,19 @@ def missing_number_stage(numeric: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {body} FROM __THIS__")
 
 
+# Training rows per partition the boosting input is coalesced to: each tree
+# level is one distributed job, so small inputs spread over many tasks pay
+# scheduling overhead for no parallel gain.
+ROWS_PER_TRAINING_PARTITION = 50_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+    """``df`` coalesced (never widened) to about ``rows_per_partition`` rows per partition."""
+    wanted = max(1, math.ceil(df.count() / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(wanted) if wanted < current else df
+
+
 def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
                   numeric: Sequence[str], all_rows: DataFrame, train: DataFrame) -> PipelineModel:
     """Encoders fitted on every labelled row, the trees on the weighted training rows.
@@ -101,7 +115,7 @@ def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
     """
     encoder_stages = list(encoding.fit_encoder(all_rows, categorical).stages) if categorical else []
     prepare = encoder_stages + [missing_number_stage(numeric)]
-    encoded = PipelineModel(stages=prepare).transform(train)
+    encoded = sized_for_training(PipelineModel(stages=prepare).transform(train))
     head = Pipeline(stages=[
         VectorAssembler(inputCols=feature_inputs(categorical, numeric), outputCol=FEATURES),
         classifier(candidate, label)]).fit(encoded)
