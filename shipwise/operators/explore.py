@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwise.functions import count_when, percent_half_up
@@ -44,3 +44,24 @@ def customer_tier_late_profile(dim_customers: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_order_items"), F.lit(0)).cast("bigint").alias("items"),
         F.coalesce(F.sum("total_late_deliveries"), F.lit(0)).cast("bigint").alias("late"))
     return agg.withColumn("late_pct", percent_half_up("late", "items"))
+
+
+ROUTE = ("market", "order_region", "shipping_mode")
+
+
+def late_rate_by_route(fct: DataFrame) -> DataFrame:
+    """Weekly late-delivery rate per route (market, region, mode) and its change from the week before.
+
+    Weeks start on Monday. The rate is flagged-late items over items, in
+    percent rounded half up; ``change_pct_points`` is the difference from the
+    route's previous week with items (NULL for its first week). The window
+    runs over the weekly aggregate, one small partition per route.
+    """
+    dated = fct.where(F.col("order_date").isNotNull())
+    week = F.date_sub(F.to_date("order_date"), (F.dayofweek("order_date") + 5) % 7)
+    weekly = dated.groupBy(*ROUTE, week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("items"),
+        count_when(F.col("late_delivery_risk") == 1).alias("late_items"))
+    rated = weekly.withColumn("late_rate_pct", percent_half_up("late_items", "items"))
+    previous = F.lag("late_rate_pct").over(Window.partitionBy(*ROUTE).orderBy("week_start"))
+    return rated.withColumn("change_pct_points", F.col("late_rate_pct") - previous)

@@ -66,6 +66,7 @@ DEPENDS_ON = {
     "label_profile": ("fct_orders",),
     "label_encode": ("training_features",),
     "drop_unusable_features": ("candidate_features",),
+    "late_rate_by_route": ("fct_orders",),
 }
 
 # Queries whose SQL is another model's file under a different name.

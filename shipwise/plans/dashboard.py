@@ -99,3 +99,7 @@ def days_late_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_tier_late_profile(spark: SparkSession, root: str) -> DataFrame:
     return explore.customer_tier_late_profile(warehouse.dim_customers(spark, root))
+
+
+def late_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return explore.late_rate_by_route(warehouse.fct_orders(spark, root))

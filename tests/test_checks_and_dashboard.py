@@ -20,6 +20,7 @@ DASHBOARD_QUERIES = [
     "discount_vs_profit", "revenue_by_payment_type", "risk_heatmap", "risk_by_segment",
     "risk_by_department", "traffic_by_hour", "traffic_by_time_of_day", "top_products_by_traffic",
     "traffic_to_sales_by_product", "days_late_distribution", "customer_tier_late_profile",
+    "late_rate_by_route",
 ]
 ORDERED = {"filter_options", "monthly_trend", "top_late_regions", "revenue_by_market",
            "revenue_by_department", "risk_by_department", "top_products_by_traffic"}
