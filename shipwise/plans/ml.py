@@ -9,6 +9,7 @@ and input always give the same model.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -69,13 +70,30 @@ def ml_folder(spark: SparkSession, root: str) -> str:
 
 
 def _stored_or_fit(path: str, spark: SparkSession, fit) -> PipelineModel:
-    if fs.exists(spark, f"{path}/metadata"):
+    """Load the model stored at ``path``, or fit, store and load it.
+
+    A fit is saved to a new sibling folder and renamed into place, so a run
+    that stops mid-save never leaves a partial model where a later run would
+    load it; if another run published first, its model is used.
+    """
+    if fs.exists(spark, path):
         return models.load(path)
     model = fit()
-    models.save(model, path)
+    staging_path = f"{path}.saving-{uuid.uuid4().hex[:12]}"
+    models.save(model, staging_path)
+    fs.rename(spark, staging_path, path)
     return models.load(path)
 
 
+def _publish(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Replace the model at ``path``: save beside it, then swap it in by renames."""
+    fresh = f"{path}.saving-{uuid.uuid4().hex[:12]}"
+    models.save(model, fresh)
+    if fs.exists(spark, path):
+        fs.rename(spark, path, f"{path}.replaced-{uuid.uuid4().hex[:12]}")
+    fs.rename(spark, fresh, path)
+
+
 # --- inputs ------------------------------------------------------------------------------
 
 def _fct(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +255,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
         results.append((position, candidate, model, scores))
     best = max(results, key=lambda r: (r[3]["auc"] if r[3]["auc"] is not None else -1.0, -r[0]))
     _, candidate, model, _ = best
-    models.save(model, f"{folder}/winner")
+    _publish(spark, model, f"{folder}/winner")
     predictions = _predict(model, test, candidate.name)
     export_csv(predictions, f"{folder}/exports/predictions")
     return predictions
@@ -245,7 +263,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
 
 def winner_model(spark: SparkSession, root: str) -> PipelineModel:
     path = f"{ml_folder(spark, root)}/winner"
-    if not fs.exists(spark, f"{path}/metadata"):
+    if not fs.exists(spark, path):
         training_job(spark, root)
     return models.load(path)
 
@@ -363,8 +381,8 @@ def retrain_with_selected_features(spark: SparkSession, root: str) -> DataFrame:
         out.append((position, candidate.name, scores))
     best = max(out, key=lambda r: (r[2]["auc"] if r[2]["auc"] is not None else -1.0, -r[0]))
     winner = next(c for c in models.CANDIDATES if c.name == best[1])
-    models.save(models.load(f"{folder}/retrained/{winner.tag()}-{_digest(selected)}"),
-                f"{folder}/retrained_winner")
+    _publish(spark, models.load(f"{folder}/retrained/{winner.tag()}-{_digest(selected)}"),
+             f"{folder}/retrained_winner")
     rows_out = [(name, selected, s["auc"], s["accuracy"], s["precision"], s["recall"], s["f1"],
                  name == best[1]) for _, name, s in out]
     return spark.createDataFrame(rows_out, "model_used string, features array<string>, "

@@ -28,3 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target``; False when the target already exists."""
+    fs_, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    if fs_.exists(dst):
+        return False
+    return bool(fs_.rename(src, dst))
