@@ -17,10 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 FILTER_COLUMNS = ("market", "shipping_mode", "department_name")
 TOP_REGIONS = 15
 TOP_PRODUCTS = 20
 HISTOGRAM_BINS = 50
+# Exact type for re-summing report totals (wider than item-level sums).
+TOTALS_SUM_TYPE = "decimal(30,6)"
 # Most distinct markets a heatmap grid may hold (the list is collected to build it).
 MAX_HEATMAP_MARKETS = 1000
 
@@ -55,6 +58,14 @@ def _sum0(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def _money0(column: str) -> Column:
+    # Report money columns hold exact sums; adding them as decimals keeps the
+    # total independent of the order partitions are combined in. Group totals
+    # can pass 10^12 at scale, so they are widened before summing.
+    total = F.sum(F.col(column).cast(TOTALS_SUM_TYPE)).cast("double")
+    return F.coalesce(total, F.lit(0.0))
+
+
 def headline_kpis(kpis: DataFrame, revenue: DataFrame, traffic: DataFrame) -> DataFrame:
     """One row: total orders, late percentage, total sales and total visits, unsliced.
 
@@ -73,7 +84,7 @@ def headline_kpis(kpis: DataFrame, revenue: DataFrame, traffic: DataFrame) -> Da
                                     F.col("total_visits").cast("bigint").alias("visits")))
     )
     agg = stacked.agg(_sum0("orders").alias("total_orders"), _sum0("late").alias("late"),
-                      _sum0("sales").cast("double").alias("total_sales"),
+                      _money0("sales").alias("total_sales"),
                       _sum0("visits").alias("total_visits"))
     return agg.select(
         "total_orders",
@@ -109,7 +120,7 @@ def volume_by_shipping_mode(sliced_kpis: DataFrame) -> DataFrame:
 def monthly_trend(sliced_kpis: DataFrame) -> DataFrame:
     return (sliced_kpis.where(F.col("order_month").isNotNull()).groupBy("order_month")
             .agg(_late_pct().alias("late_pct"), _total().alias("total"),
-                 _sum0("total_sales").cast("double").alias("sales"))
+                 _money0("total_sales").alias("sales"))
             .orderBy("order_month"))
 
 
@@ -117,21 +128,21 @@ def top_late_regions(sliced_kpis: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     """The k regions with the highest late percentage (all benefit, late or not)."""
     return (sliced_kpis.where(F.col("order_region").isNotNull()).groupBy("order_region")
             .agg(_late_pct().alias("late_pct"), _total().alias("total"),
-                 _sum0("total_benefit").cast("double").alias("total_benefit"))
+                 _money0("total_benefit").alias("total_benefit"))
             .orderBy(F.col("late_pct").desc_nulls_last(), F.col("order_region").asc())
             .limit(k))
 
 
 def revenue_by_market(sliced_revenue: DataFrame) -> DataFrame:
     return (sliced_revenue.where(F.col("market").isNotNull()).groupBy("market")
-            .agg(_sum0("total_sales").cast("double").alias("sales"),
-                 _sum0("total_profit").cast("double").alias("profit"))
+            .agg(_money0("total_sales").alias("sales"),
+                 _money0("total_profit").alias("profit"))
             .orderBy(F.col("sales").desc(), F.col("market").asc()))
 
 
 def revenue_by_department(sliced_revenue: DataFrame) -> DataFrame:
     return (sliced_revenue.where(F.col("department_name").isNotNull()).groupBy("department_name")
-            .agg(_sum0("total_sales").cast("double").alias("sales"), _total().alias("orders"))
+            .agg(_money0("total_sales").alias("sales"), _total().alias("orders"))
             .orderBy(F.col("sales").desc(), F.col("department_name").asc()))
 
 
@@ -140,13 +151,13 @@ def discount_vs_profit(sliced_revenue: DataFrame) -> DataFrame:
     return (sliced_revenue.where(F.col("market").isNotNull()).groupBy("market")
             .agg(F.avg("avg_discount_rate").alias("avg_discount_rate"),
                  F.avg("avg_profit_ratio").alias("avg_profit_ratio"),
-                 _sum0("total_sales").cast("double").alias("total_sales")))
+                 _money0("total_sales").alias("total_sales")))
 
 
 def revenue_by_payment_type(sliced_revenue: DataFrame) -> DataFrame:
     return (sliced_revenue.where(F.col("payment_type").isNotNull()).groupBy("payment_type")
-            .agg(_sum0("total_sales").cast("double").alias("sales"), _total().alias("orders"),
-                 _sum0("total_profit").cast("double").alias("profit")))
+            .agg(_money0("total_sales").alias("sales"), _total().alias("orders"),
+                 _money0("total_profit").alias("profit")))
 
 
 def risk_heatmap(sliced_risk: DataFrame, max_markets: int = MAX_HEATMAP_MARKETS) -> DataFrame:
@@ -175,13 +186,13 @@ def risk_heatmap(sliced_risk: DataFrame, max_markets: int = MAX_HEATMAP_MARKETS)
 def risk_by_segment(sliced_risk: DataFrame) -> DataFrame:
     return (sliced_risk.where(F.col("customer_segment").isNotNull()).groupBy("customer_segment")
             .agg(_late_pct().alias("late_pct"), _total().alias("total"),
-                 _sum0("benefit_at_risk").cast("double").alias("benefit_at_risk")))
+                 _money0("benefit_at_risk").alias("benefit_at_risk")))
 
 
 def risk_by_department(sliced_risk: DataFrame) -> DataFrame:
     return (sliced_risk.where(F.col("department_name").isNotNull()).groupBy("department_name")
             .agg(_late_pct().alias("late_pct"), _total().alias("total"),
-                 _sum0("benefit_at_risk").cast("double").alias("benefit_at_risk"))
+                 _money0("benefit_at_risk").alias("benefit_at_risk"))
             .orderBy(F.col("benefit_at_risk").desc(), F.col("department_name").asc()))
 
 

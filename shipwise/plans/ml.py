@@ -279,9 +279,10 @@ def score_new_orders(spark: SparkSession, root: str) -> DataFrame:
     base = extracts.read_extract(spark, root, extracts.ORDERS)
     merged = refresh.merged_orders(spark, root).drop(snapshots.SNAPSHOT_COLUMN)
     new = merged.join(base.select(KEY).distinct(), on=KEY, how="left_anti")
-    rows = training_rows(marts.fct_orders(staging.stg_orders(extracts.load_order_snapshot(new))))
-    complete = rows.where(F.greatest(*[F.col(c).isNull() for c in TRAINING_FEATURES]) == F.lit(False))
-    first = complete.groupBy(KEY).agg(F.min(F.struct(*TRAINING_FEATURES, LABEL)).alias("r")) \
+    fct = marts.fct_orders(staging.stg_orders(extracts.load_order_snapshot(new)))
+    complete = fct.where(F.greatest(*[F.col(c).isNull() for c in TRAINING_FEATURES]) == F.lit(False))
+    # New orders have no outcome yet, so no label is required.
+    first = complete.groupBy(KEY).agg(F.min(F.struct(*TRAINING_FEATURES)).alias("r")) \
         .select(KEY, "r.*")
     return models.score(model, first, [KEY])
 
