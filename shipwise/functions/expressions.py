@@ -28,9 +28,11 @@ PREMIUM, MID_RANGE, BUDGET = "Premium", "Mid Range", "Budget"
 # Visit times of day by hour: 0-5, 6-11, 12-17, 18-23.
 LATE_NIGHT, MORNING, AFTERNOON, EVENING = "Late Night", "Morning", "Afternoon", "Evening"
 
-# Money and ratios are summed as exact decimals so that a sum does not
-# depend on the order partitions are combined in.
+# Money and ratios are summed exactly to the millionth so that a sum does
+# not depend on the order partitions are combined in.
 EXACT_SUM_TYPE = "decimal(18,6)"
+EXACT_TOTAL_TYPE = "decimal(38,6)"
+MICROS = 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -107,15 +109,37 @@ def percent_half_up(numerator: Column | str, denominator: Column | str) -> Colum
     return (F.signum(n) * magnitude / 100).cast("double")
 
 
+def _exact_parts(c: Column) -> tuple[Column, Column]:
+    # Whole units and millionths of the value, each summed as a 64-bit
+    # integer: integer sums are exact in any order and run in generated code.
+    # The fraction is in [0, 1), so adding a half and flooring rounds it to
+    # the nearest millionth without the slow decimal rounding path.
+    whole = F.floor(c)
+    micros = F.floor((c - whole) * MICROS + 0.5)
+    return F.sum(whole), F.sum(micros)
+
+
+def _combine(whole_sum: Column, micros_sum: Column) -> Column:
+    total = (whole_sum.cast(EXACT_TOTAL_TYPE)
+             + micros_sum.cast(EXACT_TOTAL_TYPE) / F.lit(MICROS).cast(EXACT_TOTAL_TYPE))
+    return total.cast("double")
+
+
 def sum_exact(c: Column | str) -> Column:
-    """Sum of a money or ratio column, exact and independent of partition order."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    """Sum of a money or ratio column to the millionth, independent of partition order.
+
+    Same value as summing ``decimal(18,6)`` casts, at the cost of two long
+    sums: the whole-unit sum cannot overflow, and the micro-unit sum only
+    beyond nine million million rows in one group.
+    """
+    whole, micros = _exact_parts(_col(c))
+    return _combine(whole, micros)
 
 
 def avg_exact(c: Column | str) -> Column:
     """Mean as the exact sum over the count of non-NULL values."""
     c = _col(c)
-    return F.try_divide(F.sum(c.cast(EXACT_SUM_TYPE)).cast("double"), F.count(c))
+    return F.try_divide(sum_exact(c), F.count(c))
 
 
 def count_when(condition: Column) -> Column:
