@@ -99,11 +99,19 @@ def missing_number_stage(numeric: Sequence[str]) -> SQLTransformer:
 ROWS_PER_TRAINING_PARTITION = 50_000
 
 
-def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+# From this many training rows on, each row's tree node is cached between
+# levels instead of shipping the trees to the executors at every level;
+# that pays off for deep trees on large inputs and costs time on small ones.
+CACHE_NODE_IDS_FROM_ROWS = 1_000_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION
+                       ) -> tuple[DataFrame, int]:
     """``df`` coalesced (never widened) to about ``rows_per_partition`` rows per partition."""
-    wanted = max(1, math.ceil(df.count() / rows_per_partition))
+    rows = df.count()
+    wanted = max(1, math.ceil(rows / rows_per_partition))
     current = df.rdd.getNumPartitions()
-    return df.coalesce(wanted) if wanted < current else df
+    return (df.coalesce(wanted) if wanted < current else df), rows
 
 
 def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
@@ -115,10 +123,11 @@ def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
     """
     encoder_stages = list(encoding.fit_encoder(all_rows, categorical).stages) if categorical else []
     prepare = encoder_stages + [missing_number_stage(numeric)]
-    encoded = sized_for_training(PipelineModel(stages=prepare).transform(train))
+    encoded, rows = sized_for_training(PipelineModel(stages=prepare).transform(train))
+    trees = classifier(candidate, label).setCacheNodeIds(rows >= CACHE_NODE_IDS_FROM_ROWS)
     head = Pipeline(stages=[
         VectorAssembler(inputCols=feature_inputs(categorical, numeric), outputCol=FEATURES),
-        classifier(candidate, label)]).fit(encoded)
+        trees]).fit(encoded)
     return PipelineModel(stages=prepare + list(head.stages))
 
 
