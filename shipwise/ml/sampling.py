@@ -1,7 +1,8 @@
 """Exact, reproducible row selection: the stratified train/test split and fixed-size samples.
 
-Every row gets a seeded 64-bit hash of its key, its content and its copy
-number among identical rows (so repeated rows are drawn independently). A class
+Every row gets a seeded 64-bit hash of its key and its copy number among
+identical rows (so repeated rows are drawn independently, and the same
+items are drawn whatever other columns the rows carry). A class
 takes the ``quota`` rows with the smallest hashes. The cut-off is found by
 counting rows per hash prefix (a small aggregate) and narrowing to the
 prefix where the quota ends, until that prefix holds few enough rows to
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH = "_draw_hash"
+TIE = "_draw_tie"
 OCCURRENCE = "_draw_occurrence"
 PREFIX_SHIFTS = (48, 32, 16, 0)
 # Copies of one row re-created by one task at most.
@@ -27,7 +29,7 @@ EXACT_RANK_ROWS = 100_000
 
 
 def with_draw_hash(df: DataFrame, key: str, seed: int, chunk: int = COPY_CHUNK) -> DataFrame:
-    """Add a seeded hash per row of (key, row content, copy number).
+    """Add a seeded hash per row of (key, copy number) and a content tie-breaker.
 
     Identical rows are first counted by a grouped aggregate (map-side
     combined, so a huge group of copies never reaches one task as rows),
@@ -48,12 +50,15 @@ def with_draw_hash(df: DataFrame, key: str, seed: int, chunk: int = COPY_CHUNK)
     rows = (few.unionByName(many)
             .withColumn(OCCURRENCE, F.explode(F.sequence(first, upto)))
             .drop("_copies", "_chunk"))
-    content = F.xxhash64(*[F.col(c) for c in cols])
-    return rows.withColumn(HASH, F.xxhash64(F.lit(seed), F.col(key), content, F.col(OCCURRENCE)))
+    # The draw depends on the key and copy number only, so the same items are
+    # drawn whatever other columns the rows carry; the content hash only
+    # orders rows that share a key and copy number.
+    return (rows.withColumn(TIE, F.xxhash64(*[F.col(c) for c in cols]))
+            .withColumn(HASH, F.xxhash64(F.lit(seed), F.col(key), F.col(OCCURRENCE))))
 
 
 def _order_tuple(row) -> tuple:
-    return (row[HASH], row["_k"], row[OCCURRENCE])
+    return (row[HASH], row[TIE], row[OCCURRENCE])
 
 
 def _cutoffs(df: DataFrame, group: str | None, key: str,
@@ -82,8 +87,8 @@ def _cutoffs(df: DataFrame, group: str | None, key: str,
             need -= acc
             boundary = rows.where(F.shiftright(F.col(HASH), shift) == F.lit(prefix))
             if n <= EXACT_RANK_ROWS or shift == 0:
-                ranked = sorted(boundary.select(HASH, F.col(key).alias("_k"), OCCURRENCE)
-                                .collect(), key=_order_tuple)
+                ranked = sorted(boundary.select(HASH, TIE, OCCURRENCE).collect(),
+                                key=_order_tuple)
                 chosen = _order_tuple(ranked[need - 1])
                 break
             lo = prefix
@@ -94,10 +99,10 @@ def _cutoffs(df: DataFrame, group: str | None, key: str,
 def _selected(cut: tuple | None, key: str) -> Column:
     if cut is None:
         return F.lit(False)
-    h, k, o = cut
-    hc, kc, oc = F.col(HASH), F.col(key), F.col(OCCURRENCE)
-    return ((hc < F.lit(h)) | ((hc == F.lit(h)) & ((kc < F.lit(k))
-                                                   | ((kc == F.lit(k)) & (oc <= F.lit(o))))))
+    h, t, o = cut
+    hc, tc, oc = F.col(HASH), F.col(TIE), F.col(OCCURRENCE)
+    return ((hc < F.lit(h)) | ((hc == F.lit(h)) & ((tc < F.lit(t))
+                                                   | ((tc == F.lit(t)) & (oc <= F.lit(o))))))
 
 
 def largest_remainder_quotas(counts: Mapping, total_quota: int) -> dict:
@@ -128,7 +133,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
     is_test = F.lit(False)
     for c, t in cut.items():
         is_test = F.when(F.col(label) == F.lit(c), _selected(t, key)).otherwise(is_test)
-    return hashed.withColumn("is_test", is_test).drop(HASH, OCCURRENCE)
+    return hashed.withColumn("is_test", is_test).drop(HASH, TIE, OCCURRENCE)
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
@@ -136,7 +141,7 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     hashed = with_draw_hash(df, key, seed)
     total = hashed.count()
     cut = _cutoffs(hashed, None, key, {None: min(n, total)})[None]
-    return hashed.where(_selected(cut, key)).drop(HASH, OCCURRENCE)
+    return hashed.where(_selected(cut, key)).drop(HASH, TIE, OCCURRENCE)
 
 
 def class_weight(train: DataFrame, label: str) -> DataFrame:

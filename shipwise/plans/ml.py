@@ -44,7 +44,7 @@ MIN_RATIO = 0.01
 EXPERIMENT = "late_delivery"
 # Part of the stored-model folder name; changes whenever the split or the
 # feature preparation changes, so older fits are never reused.
-STORE_VERSION = "v2"
+STORE_VERSION = "v3"
 
 
 # --- storage ---------------------------------------------------------------------------

@@ -169,3 +169,9 @@ def test_model_inputs_match_sql(spark, request, folder, name):
     actual = spark_frame(getattr(ml_jobs, name)(spark, root))
     expected = sql_frame(duck(root), reference_sql.compose(name))
     assert_same_rows(actual, expected)
+
+
+def test_split_draws_the_same_items_for_any_feature_set(spark, small_dir):
+    narrow = ml_jobs.stratified_split(spark, small_dir)
+    wide = ml_jobs._split(ml_jobs.candidate_features(spark, small_dir)).select(KEY, LABEL, "is_test")
+    assert narrow.exceptAll(wide).count() == 0 and wide.exceptAll(narrow).count() == 0
