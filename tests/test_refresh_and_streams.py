@@ -12,6 +12,7 @@ from shipwise.operators import snapshots
 from shipwise.operators import sql as reference_sql
 from shipwise.plans import checks, refresh, warehouse
 from shipwise.operators import marts, staging
+from shipwise.session import source_key
 from shipwise.sources import extracts
 from shipwise.streaming import jobs as stream_jobs
 from tests.support import assert_same_rows, duck, spark_frame, sql_frame
@@ -142,3 +143,21 @@ def test_order_line_violations_batch_equals_stream(spark, odd_dir, tmp_path, ses
     assert repeated == dup.agg(F.sum("rows")).first()[0]
     late = b.where(F.col("rule") == "late_flag").count()
     assert late == checks.check_late_flag(spark, odd_dir).count()
+
+
+def test_daily_refresh_uses_dated_snapshots_or_falls_back(spark, odd_dir, session_warehouse, caplog):
+    merged = refresh.daily_refresh(spark, odd_dir, as_of="2024-01-05", raise_on_failure=False)
+    assert merged.order_source == "snapshots up to 2024-01-05"
+    expected_raw = refresh.merged_orders(spark, odd_dir, "2024-01-05").count()
+    assert merged.model_counts["stg_orders"] == expected_raw
+    fct = _fct_over_merge(spark, odd_dir, "2024-01-05")
+    assert merged.model_counts["fct_orders"] == fct.count()
+    with caplog.at_level("WARNING"):
+        early = refresh.daily_refresh(spark, odd_dir, as_of="2023-06-01", raise_on_failure=False)
+    assert early.order_source == "order_lines"
+    assert early.model_counts["stg_orders"] == extracts.raw_orders(spark, odd_dir).count()
+    assert any("no order snapshot" in r.message for r in caplog.records)
+    stored = refresh.load_report(spark, f"{session_warehouse}/daily/{source_key(odd_dir)}",
+                                 "rpt_delivery_kpis")
+    months = [r[0] for r in stored.select("order_month").collect()]
+    assert months == sorted(months, key=lambda m: (m is None, m))
