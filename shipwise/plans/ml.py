@@ -20,7 +20,6 @@ from shipwise.ml import encoding, metrics, models, sampling, shap
 from shipwise.ml.features import (
     CANDIDATE_CATEGORICAL,
     CANDIDATE_COLUMNS,
-    CANDIDATE_NUMERIC,
     KEY,
     LABEL,
     TRAINING_CATEGORICAL,
