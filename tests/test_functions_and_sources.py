@@ -87,3 +87,27 @@ def test_overwrite_is_idempotent(spark, small_dir, tmp_path):
     second = overwrite_table(raw, target)
     assert first == second == spark.read.parquet(target).count()
     assert spark.read.parquet(target).exceptAll(raw).count() == 0
+
+
+def test_text_type_inference(spark):
+    from shipwise.sources.inference import infer_storage_types
+    rows = [("12", "1.5", "1/5/2018 3:07", None, "99999999999999999999", "7"),
+            ("-3", "-2", "x", None, "1", "+8"),
+            (None, "1.5e3", None, None, "2", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
+    got = {r.column_name: r.inferred_type
+           for r in infer_storage_types({"t": df}).collect()}
+    assert got == {"a": "bigint", "b": "double", "c": "string", "d": "string", "e": "double",
+                   "f": "bigint"}
+
+
+def test_reconciliation_fails_on_lost_or_missing_rows(spark):
+    from shipwise.operators.quality import reconcile_row_counts
+    raw = spark.range(5).toDF("order_item_id")
+    web = spark.range(3).toDF("x")
+    ok = reconcile_row_counts(raw, web, raw).first()
+    assert (ok.raw_orders, ok.staged_orders, ok.raw_visits, ok.passed) == (5, 5, 3, True)
+    lost = reconcile_row_counts(raw, web, raw.limit(4)).first()
+    assert lost.passed is False
+    empty = reconcile_row_counts(raw.limit(0), web, raw.limit(0)).first()
+    assert (empty.raw_orders, empty.passed) == (0, False)
