@@ -5,9 +5,10 @@ identical rows (so repeated rows are drawn independently, and the same
 items are drawn whatever other columns the rows carry). A class
 takes the ``quota`` rows with the smallest hashes. The cut-off is found by
 counting rows per hash prefix (a small aggregate) and narrowing to the
-prefix where the quota ends, until that prefix holds few enough rows to
-rank exactly; no window ever spans a whole class and no rows but the last
-few boundary keys reach the driver.
+prefix where the quota ends (then by the tie-breaker, should many rows
+share one hash), until that prefix holds few enough rows to rank exactly;
+no window ever spans a whole class and at most a bounded set of boundary
+keys reaches the driver.
 """
 
 from __future__ import annotations
@@ -61,22 +62,21 @@ def _order_tuple(row) -> tuple:
     return (row[HASH], row[TIE], row[OCCURRENCE])
 
 
-def _cutoffs(df: DataFrame, group: str | None, key: str,
-             quotas: Mapping) -> dict:
-    """Per group, the (hash, key, occurrence) of the last selected row (None for none)."""
-    cut: dict = {}
-    for g, quota in quotas.items():
-        rows = df if group is None else df.where(F.col(group) == F.lit(g))
-        if quota <= 0:
-            cut[g] = None
-            continue
-        lo, need = None, quota
-        chosen = None
+def _kth_smallest(rows: DataFrame, need: int) -> tuple:
+    """The (hash, tie, copy) of the ``need``-th smallest row by that order.
+
+    Narrows by 16-bit prefixes of the hash, then of the tie-breaker, counting
+    rows per prefix, until the boundary prefix holds at most
+    ``EXACT_RANK_ROWS`` rows, which are then ranked on the driver.
+    """
+    scope_rows = rows
+    for column in (HASH, TIE):
+        lo = None
         for shift in PREFIX_SHIFTS:
-            scope = rows if lo is None else rows.where(
-                F.shiftright(F.col(HASH), shift + 16) == F.lit(lo))
+            scope = scope_rows if lo is None else scope_rows.where(
+                F.shiftright(F.col(column), shift + 16) == F.lit(lo))
             counts = sorted((r[0], r[1]) for r in scope.groupBy(
-                F.shiftright(F.col(HASH), shift).alias("p")).count().collect())
+                F.shiftright(F.col(column), shift).alias("p")).count().collect())
             acc = 0
             for prefix, n in counts:
                 if acc + n >= need:
@@ -85,14 +85,25 @@ def _cutoffs(df: DataFrame, group: str | None, key: str,
             else:
                 raise ValueError("quota exceeds the rows available")
             need -= acc
-            boundary = rows.where(F.shiftright(F.col(HASH), shift) == F.lit(prefix))
-            if n <= EXACT_RANK_ROWS or shift == 0:
+            boundary = scope_rows.where(F.shiftright(F.col(column), shift) == F.lit(prefix))
+            if n <= EXACT_RANK_ROWS:
                 ranked = sorted(boundary.select(HASH, TIE, OCCURRENCE).collect(),
                                 key=_order_tuple)
-                chosen = _order_tuple(ranked[need - 1])
-                break
+                return _order_tuple(ranked[need - 1])
             lo = prefix
-        cut[g] = chosen
+        # every boundary row shares this column's full value; go on with the next
+        scope_rows = boundary
+    last = scope_rows.select(HASH, TIE, OCCURRENCE).orderBy(OCCURRENCE).limit(need).collect()
+    return _order_tuple(last[-1])
+
+
+def _cutoffs(df: DataFrame, group: str | None, key: str,
+             quotas: Mapping) -> dict:
+    """Per group, the (hash, tie, copy) of the last selected row (None for none)."""
+    cut: dict = {}
+    for g, quota in quotas.items():
+        rows = df if group is None else df.where(F.col(group) == F.lit(g))
+        cut[g] = _kth_smallest(rows, quota) if quota > 0 else None
     return cut
 
 

@@ -175,3 +175,16 @@ def test_split_draws_the_same_items_for_any_feature_set(spark, small_dir):
     narrow = ml_jobs.stratified_split(spark, small_dir)
     wide = ml_jobs._split(ml_jobs.candidate_features(spark, small_dir)).select(KEY, LABEL, "is_test")
     assert narrow.exceptAll(wide).count() == 0 and wide.exceptAll(narrow).count() == 0
+
+
+def test_split_with_one_hot_key_of_distinct_rows(spark, monkeypatch):
+    # Made-up rows: one item id holds many different rows, forcing the tie-breaker narrowing.
+    monkeypatch.setattr(sampling, "EXACT_RANK_ROWS", 50)
+    rows = ([(7, int(i % 4 == 0), float(i)) for i in range(600)]
+            + [(1000 + i, int(i % 3 == 0), 0.5) for i in range(400)])
+    df = spark.createDataFrame(rows, "order_item_id long, late_delivery_risk long, x double")
+    split = sampling.stratified_split(df, LABEL, KEY, 0.2, 42)
+    counts = {(r[0], r[1]): r[2] for r in split.groupBy(LABEL, "is_test").count().collect()}
+    quotas = sampling.largest_remainder_quotas(
+        {c: sum(v for (l, _), v in counts.items() if l == c) for c in (0, 1)}, 200)
+    assert counts[(0, True)] == quotas[0] and counts[(1, True)] == quotas[1]
