@@ -9,6 +9,7 @@ tables, so the extract is scanned once and the fact is computed once.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ MODEL_ORDER = (
     "rpt_revenue_analysis", "rpt_risk_prediction", "rpt_web_traffic",
 )
 STORED_MODELS = MODEL_ORDER[4:]
+# Independent table writes of the build stage submitted at once.
+CONCURRENT_WRITES = 4
 
 
 class RefreshFailed(RuntimeError):
@@ -112,8 +115,13 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
         "rpt_risk_prediction": reports.rpt_risk_prediction(fct),
         "rpt_web_traffic": reports.rpt_web_traffic(stg_web),
     }
-    for name, df in built.items():
-        counts[name] = overwrite_table(df, f"{target}/{name}", name)
+    # The seven tables only read the stored fact and raw tables, so their
+    # jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = {name: pool.submit(overwrite_table, df, f"{target}/{name}", name)
+                   for name, df in built.items()}
+        for name, job in written.items():
+            counts[name] = job.result()
     counts["stg_orders"] = raw_rows
     counts["stg_web_traffic"] = web_rows
     counts["stg_customers"] = stg_customers.count()
