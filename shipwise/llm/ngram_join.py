@@ -1,8 +1,8 @@
 """Exact Jaccard join of documents on their word n-gram sets, with prefix trees.
 
 Sets are ordered by n-gram hash. To spread the trees over the cluster, the order is cut into
-ranges: sets this similar differ in fewer n-grams than there are ranges, so they agree on a
-whole range, and sets that do are candidates. Clusters of candidates are joined with prefix
+ranges: sets this similar differ in fewer n-grams than there are ranges, so they agree on
+some whole ranges. Sets that share that many ranges with others are candidates. Clusters of candidates are joined with prefix
 trees (`PrefixTree`) of bounded size: a large cluster is dealt over several trees, which are
 tied together by common sets, and the sets that stay apart from its main group are then
 looked up in all its trees. Copies of the same set are joined first and compared once.
@@ -59,22 +59,22 @@ class Ranges:
         self.percent = percent
         self.bounds = [1, 2]
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """Keys of the ranges' contents.
+    def keys(self, grams: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """Per class: keys of the ranges' contents, and how many a linked set shares at least.
 
-        A range may be empty, which unrelated sets have in common. Some spare ranges make up
-        for these; only a set with more empty ranges than spare ones is keyed by them too.
+        Empty ranges have no key, since unrelated sets have them in common. Only a set with
+        more of them than there are spare ranges is keyed by them too.
         """
         size = len(grams)
         while self.bounds[-2] <= size:
             self.bounds.append(100 * self.bounds[-1] // self.percent + 1)
         own = int(np.searchsorted(self.bounds, size, "right")) - 1
         scattered = mixed(grams, np.full(size, 1, np.uint64))
-        keys = []
+        out = []
         for group in (own, own + 1):
             largest = self.bounds[group + 1] - 1
             differ = 2 * (100 - self.percent) * largest // (100 + self.percent)
-            spare = 2 + largest // 500
+            spare = 2 + differ // 10
             count = differ + 1 + spare
             edges = (np.arange(count, dtype=np.uint64) * np.uint64((1 << 64) // count))
             at = np.searchsorted(grams, edges)
@@ -82,8 +82,9 @@ class Ranges:
             sums = np.zeros(count, np.uint64)
             sums[full] = np.add.reduceat(scattered, at[full])
             names = mixed(sums, np.arange(count, dtype=np.uint64) + np.uint64(group << 32))
-            keys.append(names if (~full).sum() > spare else names[full])
-        return np.concatenate(keys)
+            empty = count - int(full.sum())
+            out.append((names, 1) if empty > spare else (names[full], 1 + spare - empty))
+        return out
 
 
 def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
@@ -93,30 +94,54 @@ def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 sets = ngram_sets(part.column(1), size)
-                keys = [ranges.keys(grams) if len(grams) else grams for grams in sets]
-                ends = np.cumsum([0, *map(len, keys)])
+                keys = [ranges.keys(grams) if len(grams) else [(grams, 1)] * 2 for grams in sets]
                 sums = [[int(mixed(grams, np.full(len(grams), seed, np.uint64)).sum().astype(np.int64))
                          for grams in sets] for seed in (2, 3)]
+                columns = [part.column(0), pa.array(list(map(len, sets)), pa.int64()),
+                           pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64())]
+                for side in (0, 1):
+                    lists = [both[side][0] for both in keys]
+                    columns += [
+                        pa.ListArray.from_arrays(
+                            pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()),
+                            pa.array(np.concatenate(lists).view(np.int64))),
+                        pa.array([both[side][1] for both in keys], pa.int64())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(list(map(len, sets)), pa.int64()),
-                     pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                              pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["doc", "n", "set1", "set2", "keys"])
+                    columns, ["doc", "n", "set1", "set2", "keys0", "need0", "keys1", "need1"])
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
-        describe, "doc long, n long, set1 long, set2 long, keys array<long>")
+        describe, "doc long, n long, set1 long, set2 long, keys0 array<long>, need0 long, "
+                  "keys1 array<long>, need1 long")
+
+
+def _candidates(keyed: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` (doc, side, need, range) whose set shares ``need`` ranges with others.
+
+    Dropping a set can leave others with too few shared ranges, so this is done again until
+    little changes. Linked sets keep each other.
+    """
+    in_range, in_set = Window.partitionBy("range"), Window.partitionBy("doc", "side")
+    rows = None
+    while True:
+        keyed = stored(keyed.withColumn("sets", F.count("*").over(in_range)).filter("sets > 1")
+                       .drop("sets").withColumn("shared", F.count("*").over(in_set))
+                       .filter("shared >= need").drop("shared"), "ngram-ranges")
+        before, rows = rows, keyed.count()
+        if before is not None and rows >= 0.95 * before:
+            return keyed
 
 
 def _tree_links(sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) within each ``tree``: enough to connect what is connected.
 
-    ``known`` labels sets already connected; only sets marked ``probe`` are looked up.
+    Sets marked ``member`` are in the tree, and those marked ``probe`` are looked up in it.
+    ``known`` labels sets that are already connected.
     """
     def search(table: pa.Table) -> pa.Table:
         docs, known = table["doc"].to_pylist(), table["known"].to_pylist()
-        tree = PrefixTree([grams.tolist() for grams in
-                           ngram_sets(table["text"].combine_chunks(), size)])
+        tree = PrefixTree(
+            [grams.tolist() for grams in ngram_sets(table["text"].combine_chunks(), size)],
+            [i for i, member in enumerate(table["member"].to_pylist()) if member])
         groups, first = Groups(len(docs)), {}
         for i, label in enumerate(known):
             groups.join(i, first.setdefault(label, i))
@@ -142,8 +167,12 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     members = stored(described.select("doc", "n", "set1", "set2").join(same, ["set1", "set2"], "left")
                      .select("doc", "n", F.coalesce("first", "doc").alias("first")), "ngram-members")
     firsts = members.filter("n > 0 and doc = first").select("doc")
-    keyed = described.join(firsts, "doc", "left_semi").select("doc", F.explode("keys").alias("range"))
-    stars = (keyed.withColumn("hub", F.min("doc").over(Window.partitionBy("range")))
+    sides = F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"need{side}").alias("need"),
+                 F.col(f"keys{side}").alias("keys")) for side in (0, 1)]))
+    keyed = (described.join(firsts, "doc", "left_semi").select("doc", sides.alias("x"))
+             .select("doc", "x.side", "x.need", F.explode("x.keys").alias("range")))
+    stars = (_candidates(keyed).withColumn("hub", F.min("doc").over(Window.partitionBy("range")))
              .filter("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct())
     clusters = components(stars).select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
     trees = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
@@ -161,7 +190,7 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
         F.array(F.pmod("at", "trees")))))
     links = stored(_tree_links(
         spread.select("cluster", "tree", "doc", "text", F.col("doc").alias("known"),
-                      F.lit(True).alias("probe")), size, percent), "ngram-links")
+                      F.lit(True).alias("member"), F.lit(True).alias("probe")), size, percent), "ngram-links")
 
     if not sets.filter("trees > 1").isEmpty():
         parts = components(links).withColumnRenamed("node", "doc")
@@ -172,9 +201,11 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
                 .agg(F.max_by("known", F.struct("count", "known")).alias("main")))
         apart = (large.join(main, "cluster").filter("known != main").drop("main")
                  .withColumn("tree", F.explode(everywhere)).withColumn("probe", F.lit(True)))
-        rest = (large.join(main, "cluster").withColumn("tree", F.pmod("at", "trees"))
-                .withColumn("probe", F.lit(False)).drop("main"))
-        columns = ["cluster", "tree", "doc", "text", "known", "probe"]
+        apart = apart.withColumn("member", F.col("tree") == F.pmod("at", "trees"))
+        rest = (large.join(main, "cluster").filter("known = main")
+                .withColumn("tree", F.pmod("at", "trees"))
+                .withColumn("probe", F.lit(False)).withColumn("member", F.lit(True)))
+        columns = ["cluster", "tree", "doc", "text", "known", "member", "probe"]
         links = links.union(stored(_tree_links(
             apart.select(columns).union(rest.select(columns)), size, percent), "ngram-links"))
     found = components(links)

@@ -20,49 +20,54 @@ class Groups:
         self.up[self.find(a)] = self.find(b)
 
 
+#: Longer runs of tokens are cut, so that bounds apply before a whole set is compared.
+RUN = 32
+
+
 class Node:
-    """A run of tokens that all sets below share, in the global order."""
+    """A run of tokens that all sets below share, in the global order.
+
+    ``only`` is the one set below, if there is just one; ``ends`` tells that it ends here.
+    """
 
-    __slots__ = ("tokens", "last", "children", "member", "least", "most", "rest")
+    __slots__ = ("tokens", "last", "children", "only", "ends", "least", "most", "rest")
 
-    def __init__(self, tokens: list[int], sizes: list[int], depth: int, member: int) -> None:
+    def __init__(self, tokens: list[int], sizes: list[int], depth: int, only: int, ends: bool) -> None:
         self.tokens, self.last = frozenset(tokens), tokens[-1] if tokens else -1
         self.children: list[Node] = []
-        self.member = member
+        self.only, self.ends = only, ends
         self.least, self.most = min(sizes), max(sizes)
         self.rest = self.most - depth
 
 
 class PrefixTree:
-    """Sets of tokens in ascending order; equal beginnings are stored once."""
+    """Sets of tokens in ascending order; equal beginnings are stored once.
 
-    def __init__(self, sets: list[list[int]]) -> None:
+    Only ``members`` are in the tree; every set can be looked up.
+    """
+
+    def __init__(self, sets: list[list[int]], members: list[int]) -> None:
         self.sets = sets
-        order = sorted(range(len(sets)), key=sets.__getitem__)
-        self.root = Node([], [len(s) for s in sets] or [0], 0, -1)
-        todo = [(self.root, order, 0)] if sets else []
+        self.top: list[Node] = []
+        todo = [(self.top, sorted(members, key=sets.__getitem__), 0)]
         while todo:
-            parent, inside, depth = todo.pop()
+            children, inside, depth = todo.pop()
             start = 0
             while start < len(inside):
-                first = sets[inside[start]]
-                end = start + 1
+                first, end = sets[inside[start]], start + 1
                 if len(first) > depth:
                     while end < len(inside) and sets[inside[end]][depth] == first[depth]:
                         end += 1
-                final = sets[inside[end - 1]]
-                upto = depth
-                if end - start == 1:
-                    upto = len(first)
-                else:
-                    while upto < len(first) and first[upto] == final[upto]:
-                        upto += 1
-                part = inside[start:end]
+                part, final = inside[start:end], sets[inside[end - 1]]
+                upto, most = depth, min(len(first), depth + RUN)
+                while upto < most and first[upto] == final[upto]:
+                    upto += 1
+                ends = len(part) == 1 and upto == len(first)
                 node = Node(first[depth:upto], [len(sets[i]) for i in part], upto,
-                            part[0] if len(part) == 1 else -1)
-                parent.children.append(node)
-                if len(part) > 1:
-                    todo.append((node, part, upto))
+                            part[0] if len(part) == 1 else -1, ends)
+                children.append(node)
+                if not ends:
+                    todo.append((node.children, part, upto))
                 start = end
 
     def links(self, probe: int, percent: int, groups: Groups) -> list[int]:
@@ -73,22 +78,20 @@ class PrefixTree:
         """
         own = self.sets[probe]
         have, size, found = frozenset(own), len(own), []
-        todo = [(child, 0) for child in self.root.children]
+        todo = [(child, 0) for child in self.top]
         while todo:
             node, overlap = todo.pop()
-            if node.member >= 0 and groups.find(node.member) == groups.find(probe):
-                continue
-            if 100 * min(size, node.most) < percent * max(size, node.least):
+            if (100 * node.most < percent * size or 100 * size < percent * node.least
+                    or node.only >= 0 and groups.find(node.only) == groups.find(probe)):
                 continue
             overlap += len(have & node.tokens)
-            left = size - bisect_right(own, node.last)
-            possible = overlap + min(left, node.rest)
-            if (100 + percent) * possible < percent * (size + node.least):
+            need = percent * (size + node.least)
+            if (100 + percent) * (overlap + node.rest) < need or (100 + percent) * (
+                    overlap + size - bisect_right(own, node.last)) < need:
                 continue
-            if node.member >= 0:
-                if (100 + percent) * overlap >= percent * (size + len(self.sets[node.member])):
-                    groups.join(probe, node.member)
-                    found.append(node.member)
+            if node.ends:
+                groups.join(probe, node.only)
+                found.append(node.only)
             else:
                 todo.extend((child, overlap) for child in node.children)
         return found

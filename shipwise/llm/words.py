@@ -24,12 +24,11 @@ def words_of(text: Column) -> Column:
 def word_lists(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split texts into words: (offsets, codes, dictionary).
 
-    Words ``codes[offsets[i]:offsets[i + 1]]`` belong to text ``i`` and index the distinct
-    words in ``dictionary``. NULL texts have no words. ``lower`` lower-cases A-Z only.
+    Words ``codes[offsets[i]:offsets[i + 1]]`` belong to text ``i`` and index
+    ``dictionary``. NULL texts have no words. ``lower`` lower-cases A-Z only; words that
+    differed in case then have several places in the dictionary.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
     lists = pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
@@ -39,7 +38,7 @@ def word_lists(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
         real = codes != blank
         offsets = np.concatenate(([0], np.cumsum(real)))[offsets]
         codes = codes[real]
-    return offsets, codes, encoded.dictionary
+    return offsets, codes, pc.ascii_lower(encoded.dictionary) if lower else encoded.dictionary
 
 
 def hashed(strings: pa.Array) -> np.ndarray:
