@@ -128,7 +128,8 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda line, i: ~(line.rlike(WORD) & F.exists(
         "copied_runs", lambda run: i.between(run["first_line"], run["last_line"]))))
-    joined = docs.join(runs.withColumnRenamed("doc", "copied_doc"),
+    # The copies grow with the corpus, so the join never relies on broadcasting them.
+    joined = docs.join(runs.withColumnRenamed("doc", "copied_doc").hint("merge"),
                        F.col(key) == F.col("copied_doc"), "left")
     return joined.select(
         *[F.when(F.col("copied_runs").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)

@@ -177,7 +177,8 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     clusters = components(stars).select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
     trees = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = stored(texts.join(clusters.join(trees, "cluster"), "doc")
+    # The clustered documents grow with the corpus, so they are never broadcast.
+    sets = stored(texts.join(clusters.join(trees, "cluster").hint("merge"), "doc")
                   .withColumn("at", F.pmod(F.xxhash64("doc"), F.lit(1 << 30))), "ngram-clusters")
 
     ranked = Window.partitionBy("cluster").orderBy("at", "doc")
