@@ -11,6 +11,7 @@ by distributed counts over that sample, and every document is scored.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -155,15 +156,15 @@ def grade_texts(docs: DataFrame, model: SeverityModel, key: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``severity``, ``toxic_chance``, ``grade``, ``is_toxic``.
 
-    ``grade`` is the highest one with a chance of at least one half. NULL and empty texts
-    have no terms; other columns are left out.
+    ``grade`` is the highest one with a chance of at least one half. Texts without any of the
+    model's terms, such as NULL and empty ones, have severity 0; other columns are left out.
     """
     known = {term: k for k, term in enumerate(model.weights)}
     weights = np.array([*model.weights.values(), 0.0])
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.array([weights[list(terms)].sum() if terms else 0.0
+            scores = np.array([weights[list(terms)].sum() if terms else -math.inf
                                for terms in _terms_per_text(batch.column(1), known)], float)
             chances = model.chances(scores)
             yield pa.RecordBatch.from_arrays(
