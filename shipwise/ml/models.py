@@ -9,7 +9,6 @@ distributed training set; only the trees come back to the driver.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -74,7 +73,7 @@ def classifier(candidate: Candidate, label: str) -> GBTClassifier:
         subsamplingRate=candidate.subsampling_rate,
         featureSubsetStrategy=candidate.feature_subset,
         minInstancesPerNode=candidate.min_instances_per_node, maxBins=candidate.max_bins,
-        seed=candidate.seed, cacheNodeIds=True, checkpointInterval=10)
+        seed=candidate.seed, cacheNodeIds=False)
 
 
 def filled_column(name: str) -> str:
@@ -93,25 +92,14 @@ def missing_number_stage(numeric: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {body} FROM __THIS__")
 
 
-# Training rows per partition the boosting input is coalesced to: each tree
-# level is one distributed job, so small inputs spread over many tasks pay
-# scheduling overhead for no parallel gain.
-ROWS_PER_TRAINING_PARTITION = 50_000
+def arranged_for_training(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` dealt and sorted by ``columns`` over ``spark.sql.shuffle.partitions`` partitions.
 
-
-# From this many training rows on, each row's tree node is cached between
-# levels instead of shipping the trees to the executors at every level;
-# that pays off for deep trees on large inputs and costs time on small ones.
-CACHE_NODE_IDS_FROM_ROWS = 1_000_000
-
-
-def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION
-                       ) -> tuple[DataFrame, int]:
-    """``df`` coalesced (never widened) to about ``rows_per_partition`` rows per partition."""
-    rows = df.count()
-    wanted = max(1, math.ceil(rows / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    return (df.coalesce(wanted) if wanted < current else df), rows
+    The trees draw their row samples by partition, so a fixed arrangement
+    makes fits of the same rows, seed and setting equal, at any size.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
@@ -123,11 +111,10 @@ def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
     """
     encoder_stages = list(encoding.fit_encoder(all_rows, categorical).stages) if categorical else []
     prepare = encoder_stages + [missing_number_stage(numeric)]
-    encoded, rows = sized_for_training(PipelineModel(stages=prepare).transform(train))
-    trees = classifier(candidate, label).setCacheNodeIds(rows >= CACHE_NODE_IDS_FROM_ROWS)
+    encoded = PipelineModel(stages=prepare).transform(arranged_for_training(train, train.columns))
     head = Pipeline(stages=[
         VectorAssembler(inputCols=feature_inputs(categorical, numeric), outputCol=FEATURES),
-        trees]).fit(encoded)
+        classifier(candidate, label)]).fit(encoded)
     return PipelineModel(stages=prepare + list(head.stages))
 
 

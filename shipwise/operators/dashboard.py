@@ -24,8 +24,6 @@ TOP_PRODUCTS = 20
 HISTOGRAM_BINS = 50
 # Exact type for re-summing report totals (wider than item-level sums).
 TOTALS_SUM_TYPE = "decimal(30,6)"
-# Most distinct markets a heatmap grid may hold (the list is collected to build it).
-MAX_HEATMAP_MARKETS = 1000
 
 
 def slice_report(report: DataFrame, markets: Sequence[str] | None = None,
@@ -160,24 +158,20 @@ def revenue_by_payment_type(sliced_revenue: DataFrame) -> DataFrame:
                  _money0("total_profit").alias("profit")))
 
 
-def risk_heatmap(sliced_risk: DataFrame, max_markets: int = MAX_HEATMAP_MARKETS) -> DataFrame:
+def risk_heatmap(sliced_risk: DataFrame) -> DataFrame:
     """Late percentage for every (mode, market) pair, long form; 0 where a pair is empty.
 
-    The grid is each distinct mode with the distinct markets exploded from
-    a literal array (their number checked against ``max_markets``), left
-    joined to the per-pair aggregates. A pair with rows but a zero
-    denominator keeps NULL.
+    The grid is each distinct mode with all distinct markets, both taken from
+    the per-pair aggregates, which it is left joined to. A pair with rows but
+    a zero denominator keeps NULL.
     """
     rows = sliced_risk.where(F.col("shipping_mode").isNotNull() & F.col("market").isNotNull())
-    markets = [r[0] for r in rows.select("market").distinct().orderBy("market")
-               .limit(max_markets + 1).collect()]
-    if len(markets) > max_markets:
-        raise ValueError(f"more than {max_markets} markets in the heatmap")
     cells = (rows.groupBy("shipping_mode", "market")
              .agg(_late_pct().alias("pair_pct"), F.lit(True).alias("seen")))
-    market_list = F.array(*[F.lit(m) for m in markets]) if markets else F.array().cast("array<string>")
-    grid = rows.select("shipping_mode").distinct().select(
-        "shipping_mode", F.explode(market_list).alias("market"))
+    markets = F.collect_set("market").over(Window.partitionBy(F.lit(0)))
+    grid = (cells.select("shipping_mode", markets.alias("markets"))
+            .groupBy("shipping_mode").agg(F.first("markets").alias("markets"))
+            .select("shipping_mode", F.explode("markets").alias("market")))
     return grid.join(cells, on=["shipping_mode", "market"], how="left").select(
         "shipping_mode", "market",
         F.when(F.col("seen").isNull(), F.lit(0.0)).otherwise(F.col("pair_pct")).alias("late_pct"))

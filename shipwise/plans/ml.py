@@ -49,14 +49,10 @@ STORE_VERSION = "v3"
 # --- storage ---------------------------------------------------------------------------
 
 def _fingerprint(spark: SparkSession, root: str) -> str:
-    jvm = spark.sparkContext._jvm
     parts = [root]
     for name in (extracts.ORDERS, extracts.ORDER_UPDATES):
-        path = jvm.org.apache.hadoop.fs.Path(extracts.extract_path(root, name))
-        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if system.exists(path):
-            status = system.getFileStatus(path)
-            parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+        versions = fs.file_versions(spark, extracts.extract_path(root, name))
+        parts += [f"{file}:{version}" for file, version in sorted(versions.items())]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 

@@ -245,8 +245,15 @@ class IncrementalFact:
 
 def refresh_fct_incremental(spark: SparkSession, root: str, as_of: str | None = None,
                             path: str | None = None) -> DataFrame:
-    """Apply dated snapshots to the stored fact one at a time; return the current fact."""
-    store = IncrementalFact(spark, path or table_path(spark, f"fct_incremental/{source_key(root)}"))
+    """Apply dated snapshots to the stored fact one at a time; return the current fact.
+
+    The fact is built anew once a file of the base extract or a known file of
+    the updates has been replaced; added update files are applied to it.
+    """
+    base, updates = (fs.file_versions(spark, extracts.extract_path(root, name))
+                     for name in (extracts.ORDERS, extracts.ORDER_UPDATES))
+    store = IncrementalFact(spark, fs.folder_for_inputs(
+        spark, path or table_path(spark, f"fct_incremental/{source_key(root)}"), base, updates))
     store.apply(extracts.read_extract(spark, root, extracts.ORDERS),
                 extracts.read_extract(spark, root, extracts.ORDER_UPDATES), as_of)
     return store.current(as_of)

@@ -1,26 +1,38 @@
 """Warehouse jobs: read the extracts under ``root`` and build one model each.
 
-Every job is lazy: it returns the DataFrame plan, and the caller decides to
-write, count or collect it. ``root`` is a folder holding
+The load jobs write the raw tables. Every other job is lazy: it returns the
+DataFrame plan, and the caller decides to write, count or collect it. ``root`` is a folder holding
 ``order_lines.parquet``, ``order_updates.parquet`` and ``access_log.parquet``.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.operators import marts, reports, staging
+from shipwise.session import source_key, table_path
 from shipwise.sources import extracts
+from shipwise.sources.sinks import overwrite_table
+
+log = logging.getLogger(__name__)
+
+
+def _load(spark: SparkSession, root: str, name: str, raw: DataFrame) -> DataFrame:
+    path = table_path(spark, f"raw/{source_key(root)}/{name}")
+    log.info("loaded %d rows into %s", overwrite_table(raw, path, name), path)
+    return spark.read.parquet(path)
 
 
 def load_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The raw order table as the loader writes it."""
-    return extracts.raw_orders(spark, root)
+    """Overwrite the raw order table with the extract, log its row count, and return it."""
+    return _load(spark, root, "orders", extracts.raw_orders(spark, root))
 
 
 def load_web_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The raw web table as the loader writes it."""
-    return extracts.raw_web(spark, root)
+    """Overwrite the raw web table with the access log, log its row count, and return it."""
+    return _load(spark, root, "web", extracts.raw_web(spark, root))
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Each job's output and checkpoint live side by side under the warehouse
 folder, one folder per job and input, so a second run over the same input
 resumes from its checkpoint, finds nothing new and returns the same report.
+Files that were added are read from there on; once a known file is replaced,
+the job starts anew.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from shipwise.sources.sinks import overwrite_table
 from shipwise.streaming import reports as sr
 
 
-def stream_folders(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+def stream_folders(spark: SparkSession, job: str, root: str, name: str) -> tuple[str, str]:
     """Output and checkpoint folders of a job over an input, side by side.
 
     Keeping the checkpoint next to the output means they are created and
     removed together: a checkpoint never claims batches whose output is gone.
     """
     checkpoint_root(spark)
-    base = table_path(spark, f"streams/{job}/{source_key(root)}")
+    base = fs.folder_for_inputs(
+        spark, table_path(spark, f"streams/{job}/{source_key(root)}"), {},
+        fs.file_versions(spark, sr.stream_path(root, name)))
     return f"{base}/data", f"{base}/checkpoint"
 
 
@@ -37,7 +41,7 @@ def _run(partials: DataFrame, out: str, checkpoint: str) -> None:
 def stream_web_traffic_report(spark: SparkSession, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Web traffic report kept by a stream over the access log."""
-    out, checkpoint = stream_folders(spark, "web_traffic_report", root)
+    out, checkpoint = stream_folders(spark, "web_traffic_report", root, extracts.ACCESS_LOG)
     stream = sr.read_stream(spark, root, extracts.ACCESS_LOG, max_files_per_trigger)
     partials = sr.web_visit_partials(sr.web_stream_stage(stream))
     _run(partials, out, checkpoint)
@@ -48,7 +52,7 @@ def stream_web_traffic_report(spark: SparkSession, root: str,
 def stream_hourly_visits(spark: SparkSession, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Visits and distinct visitors per event-time hour and department, from a stream."""
-    out, checkpoint = stream_folders(spark, "hourly_visits", root)
+    out, checkpoint = stream_folders(spark, "hourly_visits", root, extracts.ACCESS_LOG)
     stream = sr.read_stream(spark, root, extracts.ACCESS_LOG, max_files_per_trigger)
     partials = sr.hourly_visit_partials(sr.web_stream_stage(stream))
     _run(partials, out, checkpoint)
@@ -59,7 +63,7 @@ def stream_hourly_visits(spark: SparkSession, root: str,
 def stream_delivery_kpis(spark: SparkSession, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivery KPI report kept by a stream over the order extract."""
-    out, checkpoint = stream_folders(spark, "delivery_kpis", root)
+    out, checkpoint = stream_folders(spark, "delivery_kpis", root, extracts.ORDERS)
     stream = sr.read_stream(spark, root, extracts.ORDERS, max_files_per_trigger)
     partials = sr.delivery_order_partials(sr.order_stream_fact(stream))
     _run(partials, out, checkpoint)
@@ -72,7 +76,7 @@ def stream_delivery_kpis(spark: SparkSession, root: str,
 def _checked_batches(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
     # Row-local rules need no state: each batch's checked rows are appended
     # under its batch id, and the cross-row rule is applied when reading.
-    out, checkpoint = stream_folders(spark, "order_line_checks", root)
+    out, checkpoint = stream_folders(spark, "order_line_checks", root, extracts.ORDERS)
     stream = sr.read_stream(spark, root, extracts.ORDERS, max_files_per_trigger)
     checked = quality.row_rules(extracts.load_order_snapshot(stream))
     query = (checked.writeStream.foreachBatch(sr._write_batch(out))

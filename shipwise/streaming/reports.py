@@ -28,6 +28,11 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 BATCH_COLUMN = "stream_batch"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Pattern of the files that make up the extract ``name`` as a stream."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """An extract folder read as a file stream; every ``<name>*.parquet`` is a part."""
@@ -35,7 +40,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(stream_path(root, name))
 
 
 def _write_batch(out: str) -> Callable[[DataFrame, int], None]:
