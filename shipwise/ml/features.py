@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipwise.sources.sinks import stored
+
 LABEL = "late_delivery_risk"
 KEY = "order_item_id"
 
@@ -46,11 +48,14 @@ def candidate_features(fct: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Item id, label and the nineteen candidates of every labelled fact row.
 
     The category id comes from the product tuples: the least non-NULL one
-    per product, aggregated before the join so that rows never multiply.
+    per product, aggregated before the join so that rows never multiply. It
+    is stored first: with its real size known, the planner does not shuffle
+    the fact by product, where one product can hold a large share.
     ``order_month`` becomes the number ``year * 12 + month``.
     """
-    category = (stg_products.groupBy("product_card_id")
-                .agg(F.min("product_category_id").alias("product_category_id")))
+    category = stored(stg_products.groupBy("product_card_id")
+                      .agg(F.min("product_category_id").alias("product_category_id")),
+                      "product-categories")
     rows = labelled(fct).join(category, on="product_card_id", how="left")
     month = F.col("order_month")
     return rows.select(

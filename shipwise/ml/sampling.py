@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipwise.sources.sinks import stored
+
 HASH = "_draw_hash"
 TIE = "_draw_tie"
 OCCURRENCE = "_draw_occurrence"
@@ -131,15 +133,24 @@ def largest_remainder_quotas(counts: Mapping, total_quota: int) -> dict:
     return base
 
 
+def class_counts(df: DataFrame, label: str) -> dict:
+    return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+
+
+def test_quotas(counts: Mapping, test_fraction: float) -> dict:
+    """Test rows per class: ``ceil(test_fraction * n)`` in all."""
+    return largest_remainder_quotas(
+        counts, math.ceil(test_fraction * sum(counts.values()) - 1e-12))
+
+
 def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """``df`` with ``is_test``: exactly ``ceil(test_fraction * n)`` test rows, shared by class."""
-    hashed = with_draw_hash(df, key, seed)
-    counts = {r[0]: r[1] for r in hashed.groupBy(label).count().collect()}
-    n = sum(counts.values())
-    if n == 0:
+    hashed = stored(with_draw_hash(df, key, seed), "split-draw")
+    counts = class_counts(hashed, label)
+    if not counts:
         return df.withColumn("is_test", F.lit(False))
-    quotas = largest_remainder_quotas(counts, math.ceil(test_fraction * n - 1e-12))
+    quotas = test_quotas(counts, test_fraction)
     cut = _cutoffs(hashed, label, key, quotas)
     is_test = F.lit(False)
     for c, t in cut.items():
@@ -149,7 +160,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, fixed by seed and input."""
-    hashed = with_draw_hash(df, key, seed)
+    hashed = stored(with_draw_hash(df, key, seed), "sample-draw")
     total = hashed.count()
     cut = _cutoffs(hashed, None, key, {None: min(n, total)})[None]
     return hashed.where(_selected(cut, key)).drop(HASH, TIE, OCCURRENCE)
@@ -159,7 +170,12 @@ def class_weight(train: DataFrame, label: str) -> DataFrame:
     """One row: negatives, positives, positive_weight = negatives / positives, negative_weight 1."""
     agg = train.agg(F.count(F.when(F.col(label) == 0, 1)).alias("negatives"),
                     F.count(F.when(F.col(label) == 1, 1)).alias("positives"))
-    return agg.select(
+    return weights_of(agg)
+
+
+def weights_of(counts: DataFrame) -> DataFrame:
+    """Add the weights to one row of ``negatives`` and ``positives``."""
+    return counts.select(
         "negatives", "positives",
         F.try_divide(F.col("negatives").cast("double"), F.col("positives").cast("double"))
         .alias("positive_weight"),

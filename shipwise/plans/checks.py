@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from shipwise.operators import marts, quality, reports, staging
 from shipwise.sources import extracts
+from shipwise.sources.sinks import stored
 
 
-def build_models(raw: DataFrame, raw_web: DataFrame) -> dict[str, DataFrame]:
-    """The twelve staging, mart and report models as lazy DataFrames."""
+def build_models(raw: DataFrame, raw_web: DataFrame,
+                 fct: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The twelve staging, mart and report models as lazy DataFrames.
+
+    The models of the fact are built on ``fct`` if a stored fact is given.
+    """
     stg_orders = staging.stg_orders(raw)
     stg_customers = staging.stg_customers(raw)
     stg_products = staging.stg_products(raw)
     stg_web = staging.stg_web_traffic(raw_web)
-    fct = marts.fct_orders(stg_orders)
+    fct = fct or marts.fct_orders(stg_orders)
     return {
         "stg_orders": stg_orders,
         "stg_customers": stg_customers,
@@ -37,8 +42,17 @@ def _stg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, root: str) -> DataFrame:
-    """All 86 declared checks with their failure counts."""
-    models = build_models(extracts.raw_orders(spark, root), extracts.raw_web(spark, root))
+    """All 86 declared checks with their failure counts.
+
+    Each extract is read once: the checks run on stored copies of the loaded
+    columns, the fact, and the dimensions, which several checks share.
+    """
+    raw = stored(extracts.raw_orders(spark, root), "checked-orders")
+    raw_web = stored(extracts.raw_web(spark, root), "checked-web")
+    fct = stored(marts.fct_orders(staging.stg_orders(raw)), "checked-fact")
+    models = build_models(raw, raw_web, fct)
+    for name in ("stg_customers", "stg_products", "dim_customers", "dim_products"):
+        models[name] = stored(models[name], f"checked-{name}")
     return quality.run_checks(models)
 
 

@@ -33,7 +33,6 @@ from shipwise.operators import marts, snapshots, staging
 from shipwise.session import checkpoint_root, run_folder, source_key, table_path
 from shipwise.sources import extracts, fs
 from shipwise.sources.sinks import export_csv, read_json_object, write_json_object
-from shipwise.plans import refresh
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -115,19 +114,38 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split(rows: DataFrame) -> DataFrame:
-    # Written once to the shared checkpoint folder: the split's quota search
-    # and every later fit read the same rows without recomputing the draw.
-    checkpoint_root(rows.sparkSession)
-    return sampling.stratified_split(rows, LABEL, KEY, TEST_FRACTION, SEED).checkpoint()
+    return sampling.stratified_split(rows, LABEL, KEY, TEST_FRACTION, SEED)
+
+
+def training_split(spark: SparkSession, root: str) -> DataFrame:
+    """The nine features of every labelled row with ``is_test``, drawn once per input.
+
+    The split is stored beside the models of the same input and read by every
+    later job.
+    """
+    path = f"{ml_folder(spark, root)}/split"
+    if not fs.exists(spark, path):
+        fresh = f"{path}.saving-{uuid.uuid4().hex[:12]}"
+        _split(training_features(spark, root)).write.parquet(fresh)
+        fs.rename(spark, fresh, path)
+    return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    return _split(training_features(spark, root)).select(KEY, LABEL, "is_test")
+    return training_split(spark, root).select(KEY, LABEL, "is_test")
 
 
 def class_weight(spark: SparkSession, root: str) -> DataFrame:
-    split = _split(training_features(spark, root))
-    return sampling.class_weight(split.where(~F.col("is_test")), LABEL)
+    """Class weights of the training split, from one count per class.
+
+    The split's test quotas are exact, so what they leave is the training set.
+    """
+    counts = sampling.class_counts(training_features(spark, root).select(LABEL), LABEL)
+    quotas = sampling.test_quotas(counts, TEST_FRACTION) if counts else {}
+    train = spark.createDataFrame(
+        [tuple(counts.get(c, 0) - quotas.get(c, 0) for c in (0, 1))],
+        "negatives long, positives long")
+    return sampling.weights_of(train)
 
 
 def _weighted_train(split: DataFrame) -> DataFrame:
@@ -136,13 +154,12 @@ def _weighted_train(split: DataFrame) -> DataFrame:
     return sampling.with_class_weight(train, LABEL, weight)
 
 
-def fitted(spark: SparkSession, root: str, candidate: models.Candidate,
-           split: DataFrame | None = None) -> PipelineModel:
+def fitted(spark: SparkSession, root: str, candidate: models.Candidate) -> PipelineModel:
     """A candidate fitted on the training split of the nine features (stored and reused)."""
     path = f"{ml_folder(spark, root)}/training/{candidate.tag()}"
 
     def fit():
-        rows = split if split is not None else _split(training_features(spark, root))
+        rows = training_split(spark, root)
         return models.fit_candidate(candidate, LABEL, TRAINING_CATEGORICAL, TRAINING_NUMERIC,
                                     rows, _weighted_train(rows))
     return _stored_or_fit(path, spark, fit)
@@ -162,7 +179,7 @@ def score_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _split(training_features(spark, root)).where(F.col("is_test")).drop("is_test")
+    return training_split(spark, root).where(F.col("is_test")).drop("is_test")
 
 
 def sample_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -239,11 +256,10 @@ def _evaluate(spark: SparkSession, model: PipelineModel, test: DataFrame) -> dic
 def training_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit both candidates, keep the higher test AUC, save it and export its predictions."""
     folder = ml_folder(spark, root)
-    split = _split(training_features(spark, root))
-    test = split.where(F.col("is_test")).drop("is_test")
+    test = _test_rows(spark, root)
     results = []
     for position, candidate in enumerate(models.CANDIDATES):
-        model = fitted(spark, root, candidate, split)
+        model = fitted(spark, root, candidate)
         scores = _evaluate(spark, model, test)
         record_run(spark, f"{folder}/runs", EXPERIMENT, candidate.name, candidate.params(),
                    scores, f"{folder}/training/{candidate.tag()}")
@@ -272,8 +288,9 @@ def score_new_orders(spark: SparkSession, root: str) -> DataFrame:
     """
     model = encoding.set_unseen_codes(winner_model(spark, root), "keep")
     base = extracts.read_extract(spark, root, extracts.ORDERS)
-    merged = refresh.merged_orders(spark, root).drop(snapshots.SNAPSHOT_COLUMN)
-    new = merged.join(base.select(KEY).distinct(), on=KEY, how="left_anti")
+    updates = extracts.read_extract(spark, root, extracts.ORDER_UPDATES)
+    new = (snapshots.latest_source_rows(updates).drop(snapshots.SNAPSHOT_COLUMN)
+           .join(base.select(KEY), on=KEY, how="left_anti"))
     fct = marts.fct_orders(staging.stg_orders(extracts.load_order_snapshot(new)))
     complete = fct.where(F.greatest(*[F.col(c).isNull() for c in TRAINING_FEATURES]) == F.lit(False))
     # New orders have no outcome yet, so no label is required.

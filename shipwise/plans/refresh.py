@@ -124,8 +124,9 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
             counts[name] = job.result()
     counts["stg_orders"] = raw_rows
     counts["stg_web_traffic"] = web_rows
-    counts["stg_customers"] = stg_customers.count()
-    counts["stg_products"] = stg_products.count()
+    # Both dimensions have one row per staged tuple.
+    counts["stg_customers"] = counts["dim_customers"]
+    counts["stg_products"] = counts["dim_products"]
     result.model_counts = {m: counts[m] for m in MODEL_ORDER}
 
     # check: every declared check over the stored tables, recorded with its count

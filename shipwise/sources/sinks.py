@@ -7,6 +7,8 @@ import json
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shipwise.session import run_folder
+
 
 def overwrite_table(df: DataFrame, path: str, name: str = "rows") -> int:
     """Replace the Parquet table at ``path`` with ``df``; return the rows written.
@@ -20,6 +22,17 @@ def overwrite_table(df: DataFrame, path: str, name: str = "rows") -> int:
     return int(obs.get["rows"])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of this run under the shared root and return the table.
+
+    This cuts the lineage, so a lost executor costs a re-read, and later joins
+    are planned with the table's real size.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header row, replacing ``path``."""
     df.write.mode("overwrite").option("header", True).csv(path)

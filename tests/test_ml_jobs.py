@@ -84,3 +84,20 @@ def test_score_orders_is_deterministic(spark, small_dir, small_candidates):
                .dropDuplicates(["order_item_id"]), "order_item_id")
         .select(F.col("late_delivery_risk").alias("actual"), F.col("late_probability").alias("score")))
     assert auc > 0.5
+
+
+def test_class_weight_counts_the_training_split(spark, odd_dir, small_candidates):
+    split = ml_jobs.stratified_split(spark, odd_dir).where("not is_test")
+    late, rest = (split.where(F.col("late_delivery_risk") == label).count() for label in (1, 0))
+    row = ml_jobs.class_weight(spark, odd_dir).first()
+    assert (row.negatives, row.positives) == (rest, late)
+    assert row.positive_weight == rest / late and row.negative_weight == 1.0
+
+
+def test_prediction_table_covers_the_test_rows(spark, odd_dir, small_candidates):
+    predictions = ml_jobs.prediction_table(spark, odd_dir)
+    test = ml_jobs.stratified_split(spark, odd_dir).where("is_test")
+    actual = predictions.groupBy("actual_late_delivery_risk").count()
+    assert {tuple(r) for r in actual.collect()} == {
+        tuple(r) for r in test.groupBy("late_delivery_risk").count().collect()}
+    assert {r[0] for r in predictions.select("model_used").distinct().collect()} == {"boosted_trees"}
