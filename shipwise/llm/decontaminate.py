@@ -44,9 +44,19 @@ class Thresholds:
     answer: float = 0.5
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """`word_lists` with words in one case and without outer punctuation.
+
+    Items and documents are both split here, so that equal texts give equal words.
+    """
+    offsets, codes, dictionary = word_lists(texts, all_spaces=True)
+    return offsets, codes, [word.strip(PUNCTUATION).casefold() for word in dictionary.to_pylist()]
+
+
 def words_in(text: str) -> list[str]:
-    """Lower-case words without outer punctuation."""
-    return [w for w in (word.strip(PUNCTUATION) for word in text.lower().split()) if w]
+    """The words of one text, without those that are only punctuation."""
+    _, codes, words = plain_words(pa.array([text], pa.string()))
+    return [words[code] for code in codes if words[code]]
 
 
 def shingles(words: list[str], size: int = 5) -> set[tuple[str, ...]]:
@@ -153,8 +163,7 @@ class ItemIndex:
         for any item is passed over.
         """
         step = max(self.longest, 1)
-        offsets, codes, dictionary = word_lists(texts, lower=True)
-        words = [word.strip(PUNCTUATION) for word in dictionary.to_pylist()]
+        offsets, codes, words = plain_words(texts)
         if not len(codes) or not self.postings:
             return
         numbers = np.array([self.numbers.get(word, -1) for word in words], np.int64)[codes]

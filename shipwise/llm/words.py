@@ -21,15 +21,17 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda word: word != "")
 
 
-def word_lists(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def word_lists(texts: pa.Array, lower: bool = False,
+               all_spaces: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split texts into words: (offsets, codes, dictionary).
 
     Words ``codes[offsets[i]:offsets[i + 1]]`` belong to text ``i`` and index
     ``dictionary``. NULL texts have no words. ``lower`` lower-cases A-Z only; words that
-    differed in case then have several places in the dictionary.
+    differed in case then have several places in the dictionary. ``all_spaces`` splits at
+    every Unicode space, such as the no-break space, too.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(texts)
+    lists = pc.utf8_split_whitespace(texts) if all_spaces else pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()

@@ -135,6 +135,15 @@ def test_benchmark_search_is_exact_and_leaks_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 5), (4, 5)]
 
 
+def test_benchmark_items_with_accented_capitals_are_found(spark):
+    item = "Où est née Émilie Ñandú, la sœur d'Ägidius Öhman? À Évora, près de l'Église Étoile."
+    cyrillic = "Какая река течёт через Старый Город Трёх Мостов? Серебряный Ручей у Белой Башни."
+    docs = [(1, f"x y z {item} x y"), (2, item.upper()), (3, item.replace(" ", "\u00a0")), (4, f"x {cyrillic}")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(5, item), (6, cyrillic)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 5), (2, 5), (3, 5), (4, 6)]
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "x", 50), ("b", None, 10)],
                                    "domain string, lang string, tokens long")
