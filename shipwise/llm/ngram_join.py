@@ -5,7 +5,8 @@ ranges: sets this similar differ in fewer n-grams than there are ranges, so they
 some whole ranges. Sets that share that many ranges with others are candidates. Clusters of candidates are joined with prefix
 trees (`PrefixTree`) of bounded size: a large cluster is dealt over several trees, which are
 tied together by common sets, and the sets that stay apart from its main group are then
-looked up in all its trees. Copies of the same set are joined first and compared once.
+looked up in the other trees that hold enough of their ranges, in blocks of bounded size.
+Copies of the same set are joined first and compared once.
 """
 
 from __future__ import annotations
@@ -131,8 +132,34 @@ def _candidates(keyed: DataFrame) -> DataFrame:
             return keyed
 
 
+def _trees_to_search(keyed: DataFrame, apart: DataFrame, members: DataFrame) -> DataFrame:
+    """Trees other than its own in which a set of ``apart`` can have a link: cluster, doc, tree.
+
+    A linked set shares ``need`` ranges, so a tree whose sets have fewer of them has no link.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, trees = [], []
+            for row in batch.to_pylist():
+                found, shared = np.unique(np.concatenate(row["trees"]), return_counts=True)
+                enough = found[(shared >= row["need"]) & (found != row["own"])]
+                docs += [(row["cluster"], row["doc"])] * len(enough)
+                trees += enough.tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([cluster for cluster, _ in docs], pa.int64()),
+                 pa.array([doc for _, doc in docs], pa.int64()), pa.array(trees, pa.int64())],
+                ["cluster", "doc", "tree"])
+
+    holders = (keyed.join(members.select("doc", "tree"), "doc").groupBy("range")
+               .agg(F.collect_set("tree").alias("trees")))
+    return (keyed.join(apart.select("cluster", "doc", F.col("tree").alias("own")), "doc")
+            .join(holders, "range").groupBy("cluster", "doc", "side", "need", "own")
+            .agg(F.collect_list("trees").alias("trees"))
+            .mapInArrow(choose, "cluster long, doc long, tree long").distinct())
+
+
 def _tree_links(sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) within each ``tree``: enough to connect what is connected.
+    """Links (a, b) within each ``block`` of a ``tree``: enough to connect what is connected.
 
     Sets marked ``member`` are in the tree, and those marked ``probe`` are looked up in it.
     ``known`` labels sets that are already connected.
@@ -150,7 +177,7 @@ def _tree_links(sets: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                          "b": pa.array([b for _, b in found], pa.int64())})
 
-    return sets.groupBy("cluster", "tree").applyInArrow(search, "a long, b long")
+    return sets.groupBy("cluster", "tree", "block").applyInArrow(search, "a long, b long")
 
 
 def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4,
@@ -172,7 +199,8 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
                  F.col(f"keys{side}").alias("keys")) for side in (0, 1)]))
     keyed = (described.join(firsts, "doc", "left_semi").select("doc", sides.alias("x"))
              .select("doc", "x.side", "x.need", F.explode("x.keys").alias("range")))
-    stars = (_candidates(keyed).withColumn("hub", F.min("doc").over(Window.partitionBy("range")))
+    keyed = _candidates(keyed)
+    stars = (keyed.withColumn("hub", F.min("doc").over(Window.partitionBy("range")))
              .filter("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct())
     clusters = components(stars).select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
     trees = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
@@ -190,25 +218,31 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     spread = spread.withColumn("tree", F.explode(F.when(F.col("everywhere"), everywhere).otherwise(
         F.array(F.pmod("at", "trees")))))
     links = stored(_tree_links(
-        spread.select("cluster", "tree", "doc", "text", F.col("doc").alias("known"),
-                      F.lit(True).alias("member"), F.lit(True).alias("probe")), size, percent), "ngram-links")
+        spread.select("cluster", "tree", F.lit(0).alias("block"), "doc", "text",
+                      F.col("doc").alias("known"), F.lit(True).alias("member"), F.lit(True).alias("probe")), size, percent), "ngram-links")
 
     if not sets.filter("trees > 1").isEmpty():
         parts = components(links).withColumnRenamed("node", "doc")
         large = (sets.filter("trees > 1").join(parts, "doc", "left")
-                 .withColumn("known", F.coalesce("component", "doc")).drop("component"))
+                 .withColumn("known", F.coalesce("component", "doc"))
+                 .withColumn("tree", F.pmod("at", "trees")).drop("component"))
         large = stored(large, "ngram-large")
         main = (large.groupBy("cluster", "known").count().groupBy("cluster")
                 .agg(F.max_by("known", F.struct("count", "known")).alias("main")))
-        apart = (large.join(main, "cluster").filter("known != main").drop("main")
-                 .withColumn("tree", F.explode(everywhere)).withColumn("probe", F.lit(True)))
-        apart = apart.withColumn("member", F.col("tree") == F.pmod("at", "trees"))
-        rest = (large.join(main, "cluster").filter("known = main")
-                .withColumn("tree", F.pmod("at", "trees"))
-                .withColumn("probe", F.lit(False)).withColumn("member", F.lit(True)))
-        columns = ["cluster", "tree", "doc", "text", "known", "member", "probe"]
+        apart = large.join(main, "cluster").filter("known != main")
+        searched = stored(_trees_to_search(keyed, apart, large), "ngram-searches")
+        blocks = searched.groupBy("cluster", "tree").agg(F.ceil(F.count("*") / TREE_SETS).alias("blocks"))
+        probes = (searched.join(blocks, ["cluster", "tree"])
+                  .withColumn("block", F.pmod(F.xxhash64(F.lit(1), "doc"), "blocks"))
+                  .join(large.select("doc", "text", "known").hint("merge"), "doc")
+                  .withColumn("member", F.lit(False)))
+        held = (large.join(blocks, ["cluster", "tree"])
+                .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+                .withColumn("member", F.lit(True)))
+        columns = ["cluster", "tree", "block", "doc", "text", "known", "member"]
         links = links.union(stored(_tree_links(
-            apart.select(columns).union(rest.select(columns)), size, percent), "ngram-links"))
+            probes.select(columns).union(held.select(columns)).withColumn("probe", ~F.col("member")),
+            size, percent), "ngram-links"))
     found = components(links)
     return (members.join(found, F.col("first") == F.col("node"), "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),

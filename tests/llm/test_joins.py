@@ -73,6 +73,33 @@ def test_ngram_join_finds_every_link(spark, monkeypatch, tree_sets, shared_sets)
         key: (len(sets[key]), expected[key]) for key in sets}
 
 
+def test_ngram_join_tasks_hold_a_bounded_number_of_sets(spark, monkeypatch):
+    """Texts of one template that are alike but below the threshold, and one late pair."""
+    draw = random.Random(8)
+    template = [f"t{i}" for i in range(300)]
+    docs = []
+    for i in range(400):
+        copy = list(template)
+        for k in draw.sample(range(300), 12):
+            copy[k] = f"x{i}-{k}"
+        docs.append((i, " ".join(copy)))
+    docs += [(400 + i, f"{docs[i][1]} end") for i in range(0, 400, 10)]
+    largest, tree_links = [], ngram_join._tree_links
+
+    def measured(sets, *args):
+        keys = [c for c in ("cluster", "tree", "block") if c in sets.columns]
+        largest.append(sets.groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return tree_links(sets, *args)
+
+    monkeypatch.setattr(ngram_join, "_tree_links", measured)
+    monkeypatch.setattr(ngram_join, "TREE_SETS", 40)
+    monkeypatch.setattr(ngram_join, "SHARED_SETS", 2)
+    rows = ngram_join.ngram_components(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {
+        key: key - 400 if key >= 400 else key for key, _ in docs}
+    assert len(largest) == 2 and max(largest) <= 4 * 40
+
+
 def without_copied_runs(docs, min_words):
     """All runs are compared; a run's first occurrence by key and line stays."""
     lines = {key: [(i, line, len(line.split())) for i, line in enumerate(text.split("\n")) if line.split()]
