@@ -2,10 +2,12 @@
 
 The standard library's streaming parser turns a page into lines, one per block element.
 Each line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel,
-and the smoothed ratios are split into two clusters. The page region (an article or main
-element, a section, a division) that holds most text of the high cluster is the content:
-all its lines are kept, short ones too. Menus, headers, footers, notices, adverts, forms
-and comment sections are left out by their element or their class, id or role.
+and the smoothed ratios are split into two clusters; the high one is dense text. Menus,
+headers, footers, notices, adverts, forms and comment sections are left out by their element
+or their class, id or role. Forms and names are judged once the page is read: one that marks
+most of the dense text wraps the content and hides nothing. If an article or main element
+holds most of the dense text that is left, it is the content, short lines included;
+otherwise the innermost region that holds most of it is.
 """
 
 from __future__ import annotations
@@ -26,49 +28,67 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s "
     "samp small span strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object "
     "script select style svg template textarea title video".split())
-REGIONS = frozenset("article main section div body td".split())
 NOTICE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|"
     r"disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|"
     r"related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|"
     r"widget)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
+REGIONS = frozenset("article main section div body td".split())
 CLOSED_BY_BLOCK = frozenset("p li dt dd tr td th option".split())
 
 
+#: An article with a smaller share of the dense text is a teaser beside the content.
+LEAST_ARTICLE = 0.25
+
+
 class PageLines(HTMLParser):
-    """Collects (region, text, tags) lines; a region is numbered in order of its start."""
+    """Collects a page's lines as pieces of text, each with its region.
+
+    Regions are articles, main elements and all elements with ``marks``: what may make them
+    a notice. They are numbered in order of their start.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int]] = []
-        self.region, self.hidden, self.regions = 0, 0, 0
-        self.parents = {0: 0}
-        self.tags_of = {0: ""}
-        self.text: list[str] = []
+        self.region, self.hidden = 0, 0
+        self.parents, self.tags_of = [0], [""]
+        self.marks: list[frozenset[str]] = [frozenset()]
+        self.pieces: list[tuple[int, str]] = []
         self.tags = 0
-        self.lines: list[tuple[int, str, int]] = []
+        self.blocks: list[tuple[int, list[tuple[int, str]], int]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((self.region, text, self.tags))
-            self.tags = 0
-        self.text = []
-
-    def is_hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in HIDDEN or (tag == "header" and not any(t == "article" for t, *_ in self.open)):
-            return True
+        if self.pieces:
+            self.blocks.append((self.region, self.pieces, self.tags))
+            self.pieces, self.tags = [], 0
+
+    def lines(self, left_out: set[int]) -> list[tuple[int, str, int]]:
+        """(region, text, tags) of each line with text outside the regions ``left_out``."""
+        out, tags = [], 0
+        for region, pieces, count in self.blocks:
+            tags += count
+            text = " ".join("".join([data for at, data in pieces if at not in left_out]).split())
+            if text:
+                out.append((region, text, tags))
+                tags = 0
+        return out
+
+    def marks_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """Class and id names that tell of a notice; other marks count for this element only."""
         if tag in ("html", "body", "article", "main"):
-            return False
+            return set()
+        own = f"<{len(self.parents)}>"
+        marks = {own} if tag == "form" else set()
         for name, value in attrs:
             if name in ("class", "id") and value and NOTICE.search(value):
-                return True
+                marks.update(word for word in value.split() if NOTICE.search(word))
             if name == "hidden" or name == "role" and value in ROLES:
-                return True
-        return False
+                marks.add(own)
+        return marks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -79,12 +99,16 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         self.open.append((tag, self.region, self.hidden))
-        if self.hidden or self.is_hidden(tag, attrs):
+        if self.hidden or tag in HIDDEN or (
+                tag == "header" and not any(t == "article" for t, *_ in self.open)):
             self.hidden += 1
-        elif tag in REGIONS:
-            self.regions += 1
-            self.parents[self.regions], self.tags_of[self.regions] = self.region, tag
-            self.region = self.regions
+            return
+        marks = self.marks_of(tag, attrs)
+        if marks or tag in REGIONS:
+            self.parents.append(self.region)
+            self.tags_of.append(tag)
+            self.marks.append(frozenset(marks))
+            self.region = len(self.parents) - 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -103,7 +127,15 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.text.append(data)
+            self.pieces.append((self.region, data))
+
+    def around(self, region: int) -> list[int]:
+        """The region and those that hold it, without the page itself."""
+        out = []
+        while region:
+            out.append(region)
+            region = self.parents[region]
+        return out
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -128,34 +160,75 @@ def split_point(values: np.ndarray) -> float:
         low, high = means
 
 
+def dense_text(lines: list[tuple[int, str, int]]) -> dict[int, int]:
+    """Characters of dense text directly in each region."""
+    lengths = np.array([len(text) for _, text, _ in lines], float)
+    ratios = smoothed(lengths / np.maximum([tags for *_, tags in lines], 1))
+    out: dict[int, int] = defaultdict(int)
+    for (region, text, _), high in zip(lines, ratios >= split_point(ratios)):
+        if high:
+            out[region] += len(text)
+    return out
+
+
+def articles(page: PageLines, dense: dict[int, int]) -> dict[int, int]:
+    """Characters of dense text in each article and main element."""
+    out: dict[int, int] = defaultdict(int)
+    for region, length in dense.items():
+        for outer in page.around(region):
+            if page.tags_of[outer] in ("article", "main"):
+                out[outer] += length
+    return out
+
+
+def notices(page: PageLines, lines: list[tuple[int, str, int]]) -> set[int]:
+    """Regions to leave out: those with marks, none of which covers most of the content.
+
+    The content is the longest article, else the main element, else the page.
+    """
+    dense = dense_text(lines)
+    held, total = articles(page, dense), sum(dense.values())
+    article = max((r for r in held if held[r] >= LEAST_ARTICLE * total),
+                  key=lambda r: (page.tags_of[r] == "article", held[r], r), default=0)
+    covered: dict[str, int] = defaultdict(int)
+    for region, length in dense.items():
+        around = page.around(region)
+        if not article or article in around:
+            for mark in frozenset().union(*[page.marks[r] for r in around]):
+                covered[mark] += length
+    most = (held[article] if article else total) / 2
+    out: set[int] = set()
+    for region in range(1, len(page.parents)):
+        marks = page.marks[region]
+        if page.parents[region] in out or marks and all(covered[mark] <= most for mark in marks):
+            out.add(region)
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The page's content blocks, one per line; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines(set())
+    if lines and any(page.marks):
+        lines = page.lines(notices(page, lines))
+    if not lines:
         return ""
-    lengths = np.array([len(text) for _, text, _ in page.lines], float)
-    ratios = smoothed(lengths / np.maximum([tags for *_, tags in page.lines], 1))
-    dense = ratios >= split_point(ratios)
-    weight: dict[int, float] = defaultdict(float)
-    for (region, *_), length, high in zip(page.lines, lengths, dense):
-        while high and region:
-            weight[region] += length
-            region = page.parents[region]
-    total = float(lengths[dense].sum())
-    named = [r for r in weight if page.tags_of[r] in ("article", "main")]
-    best = max(named, key=lambda r: (weight[r], r), default=0)
-    if not best or weight[best] < total / 2:
+    dense = dense_text(lines)
+    held = articles(page, dense)
+    best = max(held, key=lambda r: (held[r], r), default=0)
+    total = sum(dense.values())
+    if not best or held[best] < total / 2:
+        weight: dict[int, int] = defaultdict(int)
+        for region, length in dense.items():
+            for outer in page.around(region):
+                weight[outer] += length
         best = max((r for r in weight if weight[r] >= 0.9 * total), default=0)
-
-    def inside(region: int) -> bool:
-        while region > best:
-            region = page.parents[region]
-        return region == best
-
-    return "\n".join(text for region, text, _ in page.lines if inside(region))
+    if best:
+        lines = [line for line in lines if best in page.around(line[0])]
+    return "\n".join(text for _, text, _ in lines)
 
 
 def extract_text(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:

@@ -73,6 +73,28 @@ def test_page_text_keeps_the_article_only(spark):
     assert [r.n_chars for r in rows] == [0, 0, len(main_text(page))]
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='page has-sidebar'><article>", "</article></div>"),
+    ("<form id=aspnet><div>", "</div></form>"),
+    ("<article><div class='content share-enabled'>", "</div></article>"),
+])
+def test_wrappers_named_like_notices_keep_the_article(before, after):
+    long = "many words so that this block has a high ratio of text to tags"
+    text = [f"{long} {i}" for i in range(6)]
+    inside = "".join(f"<p>{line}</p>" for line in text)
+    assert main_text(f"<body>{before}{inside}<div class=share>{long}</div>{after}"
+                     f"<div class=sidebar><p>{long}</p></div></body>") == "\n".join(text)
+
+
+def test_builder_widgets_that_hold_the_content_stay():
+    long = "many words so that this block has a high ratio of text to tags"
+    text = ["Title", *[f"{long} {i}" for i in range(6)]]
+    kinds = ["heading", *["text-editor"] * 6]
+    page = "".join(f"<div class='site-widget site-widget-{kind}'><p>{line}</p></div>"
+                   for kind, line in zip(kinds, text))
+    assert main_text(f"<body><div>{page}</div><div class=sidebar>{long}</div></body>") == "\n".join(text)
+
+
 def test_toxicity_is_learned_from_labels(spark):
     draw = random.Random(6)
     words, rude = [f"w{i}" for i in range(200)], ["grumble", "blockhead", "nitwit"]
