@@ -7,7 +7,7 @@ headers, footers, notices, adverts, forms and comment sections are left out by t
 or their class, id or role. Forms and names are judged once the page is read: one that marks
 most of the dense text wraps the content and hides nothing. If an article or main element
 holds most of the dense text that is left, it is the content, short lines included;
-otherwise the innermost region that holds most of it is.
+otherwise everything that is left is.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ NOTICE = re.compile(
     r"related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|"
     r"widget)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
-REGIONS = frozenset("article main section div body td".split())
 CLOSED_BY_BLOCK = frozenset("p li dt dd tr td th option".split())
 
 
@@ -104,7 +103,7 @@ class PageLines(HTMLParser):
             self.hidden += 1
             return
         marks = self.marks_of(tag, attrs)
-        if marks or tag in REGIONS:
+        if marks or tag in ("article", "main"):
             self.parents.append(self.region)
             self.tags_of.append(tag)
             self.marks.append(frozenset(marks))
@@ -219,14 +218,7 @@ def main_text(html: str | None) -> str:
     dense = dense_text(lines)
     held = articles(page, dense)
     best = max(held, key=lambda r: (held[r], r), default=0)
-    total = sum(dense.values())
-    if not best or held[best] < total / 2:
-        weight: dict[int, int] = defaultdict(int)
-        for region, length in dense.items():
-            for outer in page.around(region):
-                weight[outer] += length
-        best = max((r for r in weight if weight[r] >= 0.9 * total), default=0)
-    if best:
+    if best and held[best] >= sum(dense.values()) / 2:
         lines = [line for line in lines if best in page.around(line[0])]
     return "\n".join(text for _, text, _ in lines)
 

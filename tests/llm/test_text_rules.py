@@ -95,6 +95,13 @@ def test_builder_widgets_that_hold_the_content_stay():
     assert main_text(f"<body><div>{page}</div><div class=sidebar>{long}</div></body>") == "\n".join(text)
 
 
+def test_pages_without_an_article_keep_title_and_end():
+    long = "many words so that this block has a high ratio of text to tags " * 5
+    page = (f"<body><nav>Home</nav><div id=content><h1>Title</h1><div><p>{long}</p><p>{long}</p><p>{long}</p>"
+            "</div><div class=share>Share</div><p>The end.</p></div><footer>Imprint</footer></body>")
+    assert main_text(page) == "\n".join(["Title", *[long.strip()] * 3, "The end."])
+
+
 def test_toxicity_is_learned_from_labels(spark):
     draw = random.Random(6)
     words, rude = [f"w{i}" for i in range(200)], ["grumble", "blockhead", "nitwit"]
