@@ -144,6 +144,13 @@ def test_language_scores_leave_out_the_own_counts(spark, order, block_bytes):
         assert rows[key].n_words == len(words) and math.isclose(rows[key].log_score, total, abs_tol=1e-6)
 
 
+def test_language_scores_tell_sentences_from_common_pairs(spark):
+    docs = [*["a b c"] * 10, *["x b d"] * 10, "a b c", "a b d"]
+    rows = {r.doc_id: r.log_score for r in score_texts(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()}
+    assert rows[20] > rows[21] + 0.5
+
+
 def test_benchmark_search_is_exact_and_leaks_are_found(spark):
     draw = random.Random(2)
     words = [f"w{i}" for i in range(60)]
