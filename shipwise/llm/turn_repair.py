@@ -36,6 +36,7 @@ NEVER = math.inf
 #: Costs left after the last turn: pairs must be complete.
 END = (0, 2 * INSERT, INSERT, 0)
 ROLE = {SYSTEM: "s", USER: "u", ASSISTANT: "a"}
+BLOCKS_PER_BATCH = 500
 EDITS = pa.list_(pa.struct([("edit", pa.string()), ("role", pa.string()), ("at", pa.int64())]))
 
 
@@ -101,26 +102,37 @@ def cheapest_edits(turns: list[str]) -> Iterator[tuple[float, list[tuple[str, st
 
 def _edit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edits of conversations whose turns come in order; a turn takes two characters."""
-    def blocks(conversation: int, turns: list[str]) -> Iterator[pa.RecordBatch]:
+    names = ("conversation", "block", "cost", "illegal", "letters", "edits")
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), EDITS)
+    done: list[tuple] = []
+    turns: list[str] = []
+    current = None
+
+    def finished() -> pa.RecordBatch:
+        rows = zip(*done) if done else [()] * len(names)
+        out = pa.RecordBatch.from_arrays([pa.array(list(r), t) for r, t in zip(rows, types)], names)
+        done.clear()
+        return out
+
+    def repaired() -> Iterator[pa.RecordBatch]:
         illegal = sum(a[0] + b[0] not in LEGAL for a, b in zip(turns, turns[1:]))
         for block, (cost, edits) in enumerate(cheapest_edits(turns)):
-            yield pa.RecordBatch.from_pydict({
-                "conversation": pa.array([conversation], pa.int64()), "block": pa.array([block], pa.int64()),
-                "cost": pa.array([0 if block else int(cost)], pa.int64()),
-                "illegal": pa.array([0 if block else illegal], pa.int64()),
-                "letters": ["".join(edit for edit, _, _ in edits)],
-                "edits": pa.array([[dict(zip(("edit", "role", "at"), e)) for e in edits]], EDITS)})
-
-    current, turns = None, []
+            done.append((current, block, 0 if block else int(cost), 0 if block else illegal,
+                         "".join(edit for edit, _, _ in edits),
+                         [dict(zip(("edit", "role", "at"), e)) for e in edits]))
+            if len(done) == BLOCKS_PER_BATCH:
+                yield finished()
+        turns.clear()
+
     for batch in batches:
         for conversation, turn in zip(batch["conversation"].to_pylist(), batch["turn"].to_pylist()):
             if conversation != current and turns:
-                yield from blocks(current, turns)
-                turns = []
+                yield from repaired()
             current = conversation
             turns.append(turn)
     if turns:
-        yield from blocks(current, turns)
+        yield from repaired()
+    yield finished()
 
 
 def find_faults(turns: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -155,8 +167,10 @@ def plan_repairs(faults: DataFrame, key: str = "conv_id") -> DataFrame:
     turn = F.concat(F.when(initial.isin("s", "u", "a"), initial).otherwise("o"),
                     F.when(F.col("fault").isin("blank", "duplicate"), "x")
                     .when(F.col("fault") == "truncated", "t").otherwise("."))
+    # These rows are tiny, but slow to repair, so they are not packed into few tasks.
+    tasks = int(faults.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (faults.select(F.col(key).cast("long").alias("conversation"), "at", turn.alias("turn"))
-            .repartition("conversation").sortWithinPartitions("conversation", "at")
+            .repartition(tasks, "conversation").sortWithinPartitions("conversation", "at")
             .mapInArrow(_edit_blocks, "conversation long, block long, cost long, illegal long, letters string, "
                                       "edits array<struct<edit string, role string, at long>>")
             .withColumnRenamed("conversation", key))
