@@ -61,6 +61,8 @@ DEPENDS_ON = {
     "days_late_distribution": ("fct_orders",),
     "customer_tier_late_profile": ("dim_customers",),
     "merge_order_updates": (),
+    "order_item_history": (),
+    "web_sessions": ("stg_web_traffic",),
     "training_features": ("fct_orders",),
     "candidate_features": ("fct_orders", "stg_products"),
     "label_profile": ("fct_orders",),

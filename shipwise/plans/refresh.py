@@ -8,6 +8,7 @@ tables, so the extract is scanned once and the fact is computed once.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -15,8 +16,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwise.operators import marts, quality, reports, snapshots, staging
+from shipwise.operators import history, marts, quality, reports, snapshots, staging
 from shipwise.plans.checks import build_models
+from shipwise.plans.versions import BASE_VERSION, SnapshotStore, snapshot_files
 from shipwise.session import source_key, table_path
 from shipwise.sources import extracts, fs
 from shipwise.sources.sinks import overwrite_table
@@ -174,90 +176,72 @@ def daily_refresh_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- incremental fact ----------------------------------------------------------------
 
-BASE_VERSION = "base"
-
-
-class IncrementalFact:
+class IncrementalFact(SnapshotStore):
     """The order-item fact kept current by applying dated snapshots one at a time.
 
-    Storage is a version log: ``versions/version=base`` holds the fact of the
-    base extract, and ``versions/version=<date>`` the fact rows of that
-    snapshot's items. Applying a snapshot writes only its own rows, then a
-    marker under ``_applied``; a snapshot with a marker is never applied
-    again, and one without is rewritten in full, so a stop at any point is
-    resumed without duplicates or losses. Reading resolves each item to its
-    latest version: base rows are kept unless a snapshot restates the item.
+    Reading resolves each item to its latest version: base rows are kept
+    unless a snapshot restates the item.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version_path(self, version: str) -> str:
-        return f"{self.path}/versions/version={version}"
-
-    def _marker(self, version: str) -> str:
-        return f"{self.path}/_applied/{version}"
-
-    def applied(self) -> list[str]:
-        return fs.list_names(self.spark, f"{self.path}/_applied")
-
-    def _write_version(self, version: str, orders: DataFrame) -> None:
-        rows = orders.distinct()
-        fct = marts.fct_orders(staging.stg_orders(extracts.load_order_snapshot(rows)))
-        overwrite_table(fct, self._version_path(version), f"fct_{version}")
-        fs.touch(self.spark, self._marker(version))
-
-    def apply(self, base: DataFrame, updates: DataFrame, as_of: str | None = None) -> list[str]:
-        """Apply the base and every unapplied snapshot up to ``as_of``, in date order."""
-        done = set(self.applied())
-        newly = []
-        if BASE_VERSION not in done:
-            self._write_version(BASE_VERSION, base)
-            newly.append(BASE_VERSION)
-        dates = [r[0] for r in snapshots.applying_snapshots(updates, as_of)
-                 .select(snapshots.SNAPSHOT_COLUMN).distinct()
-                 .orderBy(snapshots.SNAPSHOT_COLUMN).collect()]
-        for date in dates:
-            if date in done:
-                continue
-            snapshot = updates.where(F.col(snapshots.SNAPSHOT_COLUMN) == date)
-            self._write_version(date, snapshot.drop(snapshots.SNAPSHOT_COLUMN))
-            newly.append(date)
-        return newly
+    def prepare(self, orders: DataFrame) -> DataFrame:
+        return marts.fct_orders(staging.stg_orders(extracts.load_order_snapshot(orders.distinct())))
 
     def current(self, as_of: str | None = None) -> DataFrame:
         """The resolved fact: each item's rows from its latest applied version."""
-        versions = [v for v in self.applied() if v == BASE_VERSION or as_of is None or v <= as_of]
-        base = self.spark.read.parquet(self._version_path(BASE_VERSION))
-        deltas = [self.spark.read.parquet(self._version_path(v)).withColumn("_version", F.lit(v))
-                  for v in versions if v != BASE_VERSION]
-        if not deltas:
-            return base
-        delta = deltas[0]
-        for d in deltas[1:]:
-            delta = delta.unionByName(d)
-        latest = delta.groupBy("order_item_id").agg(F.max("_version").alias("_latest"))
+        base, delta = self.base(), self.later(as_of)
+        latest = delta.groupBy("order_item_id").agg(F.max(snapshots.SNAPSHOT_COLUMN).alias("_latest"))
         restated = (delta.join(latest, on="order_item_id")
-                    .where(F.col("_version") == F.col("_latest")))
+                    .where(F.col(snapshots.SNAPSHOT_COLUMN) == F.col("_latest")))
         kept = base.join(latest.select("order_item_id"), on="order_item_id", how="left_anti")
         return kept.unionByName(restated.select(*base.columns))
 
 
-def refresh_fct_incremental(spark: SparkSession, root: str, as_of: str | None = None,
-                            path: str | None = None) -> DataFrame:
-    """Apply dated snapshots to the stored fact one at a time; return the current fact.
+class ItemHistory(SnapshotStore):
+    """What each dated source said about every order item.
+
+    The history is written anew after a snapshot has been applied, beside
+    the earlier one, so applying a snapshot again changes nothing.
+    """
+
+    def prepare(self, orders: DataFrame) -> DataFrame:
+        return history.item_states(extracts.load_order_snapshot(orders))
+
+    def table(self, as_of: str | None = None) -> DataFrame:
+        held = [m for m in self.markers()
+                if as_of is None or m == BASE_VERSION or m.split(".")[0] <= as_of]
+        path = f"{self.path}/history/{hashlib.sha1('|'.join(held).encode()).hexdigest()[:12]}"
+        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+            overwrite_table(history.item_history(self.base(), self.later(as_of)), path, "history")
+        return self.spark.read.parquet(path)
 
-    The fact is built anew once a file of the base extract or a known file of
-    the updates has been replaced; added update files are applied to it.
+
+def _applied(spark: SparkSession, root: str, kind: type[SnapshotStore], path: str,
+             as_of: str | None) -> SnapshotStore:
+    """The store under ``path`` with every snapshot up to ``as_of`` applied.
+
+    It begins anew once a file of the base extract or a known file of the
+    updates has been replaced; added update files are applied to it.
     """
     base, updates = (fs.file_versions(spark, extracts.extract_path(root, name))
                      for name in (extracts.ORDERS, extracts.ORDER_UPDATES))
-    store = IncrementalFact(spark, fs.folder_for_inputs(
-        spark, path or table_path(spark, f"fct_incremental/{source_key(root)}"), base, updates))
-    store.apply(extracts.read_extract(spark, root, extracts.ORDERS),
-                extracts.read_extract(spark, root, extracts.ORDER_UPDATES), as_of)
-    return store.current(as_of)
+    store = kind(spark, fs.folder_for_inputs(spark, path, base, updates))
+    rows = extracts.read_extract(spark, root, extracts.ORDER_UPDATES)
+    store.apply(extracts.read_extract(spark, root, extracts.ORDERS), rows, as_of, snapshot_files(rows))
+    return store
+
+
+def refresh_fct_incremental(spark: SparkSession, root: str, as_of: str | None = None,
+                            path: str | None = None) -> DataFrame:
+    """Apply dated snapshots to the stored fact one at a time; return the current fact."""
+    path = path or table_path(spark, f"fct_incremental/{source_key(root)}")
+    return _applied(spark, root, IncrementalFact, path, as_of).current(as_of)
+
+
+def order_item_history(spark: SparkSession, root: str, as_of: str | None = None,
+                       path: str | None = None) -> DataFrame:
+    """Every item's status, delivery outcome and benefit over time, with validity dates."""
+    path = path or table_path(spark, f"item_history/{source_key(root)}")
+    return _applied(spark, root, ItemHistory, path, as_of).table(as_of)
 
 
 ORDER_REPORTS = ("rpt_delivery_kpis", "rpt_revenue_analysis", "rpt_risk_prediction")

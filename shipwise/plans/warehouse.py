@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipwise.operators import marts, reports, staging
+from shipwise.operators import marts, reports, sessions, staging
 from shipwise.session import source_key, table_path
 from shipwise.sources import extracts
 from shipwise.sources.sinks import overwrite_table
@@ -35,6 +35,19 @@ def load_web_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "web", extracts.raw_web(spark, root))
 
 
+def load_csv_snapshot(spark: SparkSession, root: str, data_date: str | None = None,
+                      **files: str) -> DataFrame:
+    """Overwrite both raw tables with a day's CSV extracts and return the order table.
+
+    ``root`` holds the default files, and a folder per day where that day has
+    its own; without one, a warning is logged and the default files are
+    loaded. ``files`` may name them (see :func:`extracts.read_snapshot`).
+    """
+    orders, web = extracts.read_snapshot(spark, root, data_date, **files)
+    _load(spark, root, "web", extracts.load_web_snapshot(web))
+    return _load(spark, root, "orders", extracts.load_order_snapshot(orders))
+
+
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_orders(extracts.raw_orders(spark, root))
 
@@ -83,6 +96,11 @@ def rpt_web_traffic(spark: SparkSession, root: str) -> DataFrame:
     return reports.rpt_web_traffic(stg_web_traffic(spark, root))
 
 
+def web_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Visitor sessions: visits of an address with no gap longer than ``gap_minutes``."""
+    return sessions.web_sessions(stg_web_traffic(spark, root), gap_minutes)
+
+
 def approx_delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Delivery KPIs with a sketch-based distinct order count (one shuffle)."""
     return reports.rpt_delivery_kpis(fct_orders(spark, root), approx=True)

@@ -162,8 +162,10 @@ def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _read_csv_by_header(spark: SparkSession, path: str, headers, types) -> DataFrame:
     # A CSV schema binds by position, so read text by header name, keep the
-    # known headers (in the file's order), rename, then cast by name.
-    raw = spark.read.csv(path, header=True, encoding="ISO-8859-1", escape='"',
+    # known headers (in the file's order), rename, then cast by name. Quoted
+    # line breaks keep Spark from splitting a file, so large extracts should
+    # come as a folder of several files.
+    raw = spark.read.csv(path, header=True, encoding="ISO-8859-1", escape='"', multiLine=True,
                          inferSchema=False, enforceSchema=False)
     mapping = dict(headers)
     present = [h for h in raw.columns if h in mapping]
@@ -206,6 +208,19 @@ def snapshot_folder(spark: SparkSession, root: str, date: str | None = None) ->
     return root
 
 
+def read_snapshot(spark: SparkSession, root: str, date: str | None = None,
+                  orders_file: str = "orders.csv",
+                  web_file: str = "access_log.csv") -> tuple[DataFrame, DataFrame]:
+    """The order and web CSV extracts of a day: (orders, visits).
+
+    They are read from the folder ``root/<date>`` if it exists, else from
+    ``root``. Each is a file or a folder of files with the same header.
+    """
+    folder = snapshot_folder(spark, root, date)
+    return (read_orders_csv(spark, f"{folder}/{orders_file}"),
+            read_web_csv(spark, f"{folder}/{web_file}"))
+
+
 def blank_text_to_null(df: DataFrame) -> DataFrame:
     """Every string column with blank text as NULL; other columns unchanged."""
     return df.select([

@@ -42,14 +42,19 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
 
 
 def file_versions(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """Size and time of change of every file at or under the paths that match ``pattern``."""
+    """Size and time of change of every data file at or under the paths that match ``pattern``.
+
+    Names that begin with ``_`` or ``.`` are left out, as Spark's readers do:
+    markers such as ``_SUCCESS`` are replaced whenever files are added.
+    """
     fs_, hpath = _fs(spark, pattern)
     out = {}
     for status in fs_.globStatus(hpath) or []:
         files = fs_.listFiles(status.getPath(), True)
         while files.hasNext():
             file = files.next()
-            out[str(file.getPath().toString())] = f"{file.getLen()}:{file.getModificationTime()}"
+            if not str(file.getPath().getName()).startswith(("_", ".")):
+                out[str(file.getPath().toString())] = f"{file.getLen()}:{file.getModificationTime()}"
     return out
 
 
