@@ -19,10 +19,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwise.ml import encoding
+from shipwise.ml import encoding, sampling
+from shipwise.ml.features import KEY
 
 FEATURES = "features"
 WEIGHT = "weight"
+# Trees are fitted on at most this many training rows, drawn by a seeded hash.
+# Every tree passes over them once per level, so the bound keeps a fit's time
+# from growing with the extract.
+FIT_ROWS = 5_000_000
 # Spark's trees take no missing values; a missing number becomes this value,
 # below any real one, so a split can still send missing values their own way.
 MISSING_NUMBER = -1.0e9
@@ -103,14 +108,16 @@ def arranged_for_training(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_candidate(candidate: Candidate, label: str, categorical: Sequence[str],
-                  numeric: Sequence[str], all_rows: DataFrame, train: DataFrame) -> PipelineModel:
-    """Encoders fitted on every labelled row, the trees on the weighted training rows.
+                  numeric: Sequence[str], all_rows: DataFrame, train: DataFrame,
+                  fit_rows: int = FIT_ROWS) -> PipelineModel:
+    """Encoders fitted on every labelled row, the trees on ``fit_rows`` weighted training rows.
 
     The result is one ``PipelineModel`` (encoders, feature vector, trees), so
     scoring and saving carry the encoders with the trees.
     """
     encoder_stages = list(encoding.fit_encoder(all_rows, categorical).stages) if categorical else []
     prepare = encoder_stages + [missing_number_stage(numeric)]
+    train = sampling.sample_rows(train, fit_rows, KEY, candidate.seed)
     encoded = PipelineModel(stages=prepare).transform(arranged_for_training(train, train.columns))
     head = Pipeline(stages=[
         VectorAssembler(inputCols=feature_inputs(categorical, numeric), outputCol=FEATURES),

@@ -63,7 +63,7 @@ def ml_folder(spark: SparkSession, root: str) -> str:
     return table_path(spark, f"ml/{STORE_VERSION}/{source_key(root)}-{_fingerprint(spark, root)}")
 
 
-def _stored_or_fit(path: str, spark: SparkSession, fit) -> PipelineModel:
+def stored_or_fit(path: str, spark: SparkSession, fit) -> PipelineModel:
     """Load the model stored at ``path``, or fit, store and load it.
 
     A fit is saved to a new sibling folder and renamed into place, so a run
@@ -148,7 +148,7 @@ def class_weight(spark: SparkSession, root: str) -> DataFrame:
     return sampling.weights_of(train)
 
 
-def _weighted_train(split: DataFrame) -> DataFrame:
+def weighted_train(split: DataFrame) -> DataFrame:
     train = split.where(~F.col("is_test"))
     weight = sampling.class_weight(train, LABEL).first()["positive_weight"] or 1.0
     return sampling.with_class_weight(train, LABEL, weight)
@@ -161,8 +161,8 @@ def fitted(spark: SparkSession, root: str, candidate: models.Candidate) -> Pipel
     def fit():
         rows = training_split(spark, root)
         return models.fit_candidate(candidate, LABEL, TRAINING_CATEGORICAL, TRAINING_NUMERIC,
-                                    rows, _weighted_train(rows))
-    return _stored_or_fit(path, spark, fit)
+                                    rows, weighted_train(rows))
+    return stored_or_fit(path, spark, fit)
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -186,17 +186,20 @@ def sample_rows(spark: SparkSession, root: str) -> DataFrame:
     return sampling.sample_rows(_test_rows(spark, root), EXPLAIN_ROWS, KEY, SEED)
 
 
-def _explain(spark: SparkSession, model: PipelineModel, rows: DataFrame,
-             names, folder: str) -> DataFrame:
+def explain_rows(spark: SparkSession, model: PipelineModel, rows: DataFrame,
+             names, folder: str, key: str = KEY) -> DataFrame:
+    """Per row and feature: the feature's value, NULL if missing, and its SHAP value."""
     prepared = PipelineModel(stages=model.stages[:-1]).transform(rows)
     ensemble = shap.path_ensemble(spark, models.booster(model), folder)
     partitions = max(1, spark.sparkContext.defaultParallelism)
-    return shap.explain(spark, prepared, ensemble, KEY, names, models.FEATURES, partitions)
+    values = shap.explain(spark, prepared, ensemble, key, names, models.FEATURES, partitions)
+    # The model's stand-in for a missing number is not a value of the row.
+    return values.withColumn("feature_value", F.nullif("feature_value", F.lit(models.MISSING_NUMBER)))
 
 
 def tree_shap(spark: SparkSession, root: str) -> DataFrame:
     model = fitted(spark, root, models.BOOSTED_TREES)
-    return _explain(spark, model, sample_rows(spark, root), TRAINING_FEATURES,
+    return explain_rows(spark, model, sample_rows(spark, root), TRAINING_FEATURES,
                     run_folder(spark, "trees"))
 
 
@@ -244,7 +247,7 @@ def record_run(spark: SparkSession, runs_path: str, experiment: str, name: str,
     spark.createDataFrame(row, schema).write.mode("append").parquet(runs_path)
 
 
-def _evaluate(spark: SparkSession, model: PipelineModel, test: DataFrame) -> dict:
+def evaluate(spark: SparkSession, model: PipelineModel, test: DataFrame) -> dict:
     scored = models.score(model, test, [LABEL]).select(
         F.col(LABEL).alias("actual"), F.col("late_probability").alias("score"),
         F.col("predicted_late_delivery_risk").alias("predicted"))
@@ -260,7 +263,7 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     results = []
     for position, candidate in enumerate(models.CANDIDATES):
         model = fitted(spark, root, candidate)
-        scores = _evaluate(spark, model, test)
+        scores = evaluate(spark, model, test)
         record_run(spark, f"{folder}/runs", EXPERIMENT, candidate.name, candidate.params(),
                    scores, f"{folder}/training/{candidate.tag()}")
         results.append((position, candidate, model, scores))
@@ -348,9 +351,9 @@ def feature_selection_job(spark: SparkSession, root: str, min_ratio: float = MIN
     def fit():
         return models.fit_candidate(models.BOOSTED_TREES, LABEL, (), kept, encoded,
                                     sampling.with_class_weight(encoded, LABEL, weight))
-    model = _stored_or_fit(path, spark, fit)
+    model = stored_or_fit(path, spark, fit)
     sample = sampling.sample_rows(encoded, SELECTION_EXPLAIN_ROWS, KEY, SEED)
-    values = _explain(spark, model, sample, kept, run_folder(spark, "selection-trees"))
+    values = explain_rows(spark, model, sample, kept, run_folder(spark, "selection-trees"))
     importance = shap.feature_importance(values).checkpoint()
     ranked = shap.select_features(importance, min_ratio)
     result = importance.join(ranked.select("feature", "rank", "selected"), on="feature") \
@@ -385,9 +388,9 @@ def retrain_with_selected_features(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for position, candidate in enumerate(models.CANDIDATES):
         path = f"{folder}/retrained/{candidate.tag()}-{_digest(selected)}"
-        model = _stored_or_fit(path, spark, lambda c=candidate: models.fit_candidate(
-            c, LABEL, categorical, numeric, split, _weighted_train(split)))
-        scores = _evaluate(spark, model, test)
+        model = stored_or_fit(path, spark, lambda c=candidate: models.fit_candidate(
+            c, LABEL, categorical, numeric, split, weighted_train(split)))
+        scores = evaluate(spark, model, test)
         params = dict(candidate.params(), features=",".join(selected))
         record_run(spark, f"{folder}/runs", EXPERIMENT, f"{candidate.name}_selected", params,
                    scores, path)

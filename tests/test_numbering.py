@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shipwise.operators.numbering import numbered
+from shipwise.operators.numbering import numbered, running_total
 
 
 def test_numbers_follow_the_order_without_gaps(spark):
@@ -27,3 +27,14 @@ def test_numbers_follow_the_order_without_gaps(spark):
 
 def test_no_rows(spark):
     assert numbered(spark.createDataFrame([], "id int"), [F.col("id")]).collect() == []
+
+
+def test_running_totals(spark):
+    draw = random.Random(4)
+    rows = [(draw.choice(["hot", "hot", None]), i, draw.choice([None, 1, 5])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "kind string, at int, n int").repartition(5)
+    found = {r.at: r.total for r in running_total(df, [F.col("at")], "n", ["kind"]).collect()}
+    sums = {}
+    for kind, at, n in rows:
+        sums[kind] = sums.get(kind, 0) + (n or 0)
+        assert found[at] == sums[kind]
