@@ -12,7 +12,8 @@ the dashboard always has, so it can exceed 100.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,3 +226,51 @@ def probability_histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) ->
     return (predictions.groupBy(b.alias("bin"),
                                 F.col("actual_late_delivery_risk").alias("actual"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+# The charts of the headline and the four report tabs: the reports each one reads,
+# whether they are sliced, and its key columns.
+CHARTS = {
+    headline_kpis: (("rpt_delivery_kpis", "rpt_revenue_analysis", "rpt_web_traffic"), False, ()),
+    late_by_market: (("rpt_delivery_kpis",), True, ("market",)),
+    volume_by_shipping_mode: (("rpt_delivery_kpis",), True, ("shipping_mode",)),
+    monthly_trend: (("rpt_delivery_kpis",), True, ("order_month",)),
+    top_late_regions: (("rpt_delivery_kpis",), True, ("order_region",)),
+    revenue_by_market: (("rpt_revenue_analysis",), True, ("market",)),
+    revenue_by_department: (("rpt_revenue_analysis",), True, ("department_name",)),
+    discount_vs_profit: (("rpt_revenue_analysis",), True, ("market",)),
+    revenue_by_payment_type: (("rpt_revenue_analysis",), True, ("payment_type",)),
+    risk_heatmap: (("rpt_risk_prediction",), True, ("shipping_mode", "market")),
+    risk_by_segment: (("rpt_risk_prediction",), True, ("customer_segment",)),
+    risk_by_department: (("rpt_risk_prediction",), True, ("department_name",)),
+    traffic_by_hour: (("rpt_web_traffic",), False, ("visit_hour",)),
+    traffic_by_time_of_day: (("rpt_web_traffic",), False, ("time_of_day",)),
+    top_products_by_traffic: (("rpt_web_traffic",), False, ("product_name",)),
+}
+
+
+def _key_text(column: str) -> Column:
+    c = F.col(column)
+    return F.date_format(c, "yyyy-MM-dd") if column == "order_month" else c.cast("string")
+
+
+def dashboard_figures(reports: Mapping[str, DataFrame], markets: Sequence[str] | None = None,
+                      modes: Sequence[str] | None = None,
+                      departments: Sequence[str] | None = None) -> DataFrame:
+    """Every figure of all charts for one filter selection, in long form.
+
+    One row per chart row and measure: chart, key_1, key_2, measure, value.
+    """
+    parts = []
+    for chart, (names, sliced, keys) in CHARTS.items():
+        inputs = [reports[name] for name in names]
+        if sliced:
+            inputs = [slice_report(report, markets, modes, departments) for report in inputs]
+        rows = chart(*inputs)
+        texts = [_key_text(key) for key in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+        measures = [c for c in rows.columns if c not in keys]
+        figures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                            for c in measures])
+        parts.append(rows.select(F.lit(chart.__name__).alias("chart"), texts[0].alias("key_1"), texts[1].alias("key_2"),
+                                 F.inline(figures)))
+    return reduce(DataFrame.unionAll, parts)

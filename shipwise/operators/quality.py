@@ -10,7 +10,7 @@ pre-aggregate by key before their shuffle or anti join.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -169,6 +169,10 @@ class ModelChecks:
     shipping_days: bool = False
 
 
+# Names of the two row rules in recorded check results.
+CUSTOM_CHECK_NAMES = {"late_flag_matches_status": "assert_late_risk_matches_status",
+                      "shipping_days_in_range": "assert_shipping_days_range"}
+
 # The 86 checks declared over the twelve models.
 CHECK_SUITE: dict[str, ModelChecks] = {
     "stg_orders": ModelChecks(
@@ -289,6 +293,39 @@ def run_checks(models: Mapping[str, DataFrame],
     return result.withColumn("passed", F.col("failures") == 0)
 
 
+def check_values(models: Mapping[str, DataFrame],
+                 suite: Mapping[str, ModelChecks] = CHECK_SUITE) -> DataFrame:
+    """One row per declared check, for trends: model, column_name, check, failures.
+
+    Unlike :func:`run_checks`, which counts rows, uniqueness counts repeated
+    values and accepted values count distinct values outside the list, so one
+    bad value does not look worse as the extract grows.
+    """
+    parts: list[DataFrame] = []
+    declared: list[tuple[str, str, str, int]] = []
+    for model, checks in suite.items():
+        df = models[model]
+        counted = _counted_checks(model, df, replace(checks, accepted=()))
+        if counted is not None:
+            parts.append(counted)
+        parts.extend(_relationship_check(model, df, c, models[p], f)
+                     for c, p, f in checks.relationships)
+        for c in checks.unique:
+            parts.append(check_unique(df, c).agg(F.count("*").alias("failures")).select(
+                F.lit(model).alias("model"), F.lit("unique").alias("check"), F.lit(c).alias("column_name"), "failures"))
+        if checks.accepted:
+            declared.extend((model, "accepted_values", c, 0) for c, _ in checks.accepted)
+            parts.append(accepted_value_violations(df, model, checks.accepted)
+                         .groupBy("model", F.lit("accepted_values").alias("check"), "column_name")
+                         .agg(F.count("*").alias("failures")))
+    spark = df.sparkSession
+    parts.append(spark.createDataFrame(declared, "model string, check string, column_name string, failures long"))
+    names = F.create_map(*[F.lit(name) for pair in CUSTOM_CHECK_NAMES.items() for name in pair])
+    return (reduce(DataFrame.unionByName, parts)
+            .groupBy("model", "column_name", F.coalesce(names[F.col("check")], "check").alias("check"))
+            .agg(F.sum("failures").alias("failures")))
+
+
 # --- row-level validation ------------------------------------------------------------
 
 # Raw order columns that must not be NULL, checked row by row.

@@ -7,10 +7,12 @@ for other selections.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.operators import dashboard, explore
-from shipwise.plans import warehouse
+from shipwise.plans import refresh, warehouse
 from shipwise.sources import extracts
 
 
@@ -103,3 +105,10 @@ def customer_tier_late_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
     return explore.late_rate_by_route(warehouse.fct_orders(spark, root))
+
+
+def dashboard_refresh(spark: SparkSession, root: str, markets: Sequence[str] | None = None,
+                      modes: Sequence[str] | None = None,
+                      departments: Sequence[str] | None = None) -> DataFrame:
+    """Every figure of the dashboard for one filter selection, from the stored reports."""
+    return dashboard.dashboard_figures(refresh.stored_reports(spark, root), markets, modes, departments)

@@ -31,6 +31,7 @@ MODEL_ORDER = (
     "rpt_revenue_analysis", "rpt_risk_prediction", "rpt_web_traffic",
 )
 STORED_MODELS = MODEL_ORDER[4:]
+CHECK_COLUMNS = ("model", "column_name", "check", "failures")
 # Independent table writes of the build stage submitted at once.
 CONCURRENT_WRITES = 4
 
@@ -90,7 +91,31 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
     """
     target = (target or table_path(spark, f"daily/{source_key(root)}")).rstrip("/")
     result = RefreshResult()
+    raw, raw_web, models = _load_and_build(spark, root, as_of, target, result)
 
+    # check: every declared check over the stored tables, recorded with its count
+    check_path = f"{target}/check_results"
+    overwrite_table(quality.run_checks(models), check_path, "checks")
+    failing = spark.read.parquet(check_path).where(~F.col("passed"))
+    result.failing_checks = [tuple(r) for r in failing.select(
+        "model", "check", "column_name", "failures").collect()]
+    if result.failing_checks:
+        result.failed_stage = "check"
+        return _finish(result, raise_on_failure,
+                       f"{len(result.failing_checks)} data checks failed")
+
+    # reconcile
+    rec = quality.reconcile_row_counts(raw, raw_web, models["stg_orders"]).first().asDict()
+    result.reconciliation = rec
+    if not rec["passed"]:
+        result.failed_stage = "reconcile"
+        return _finish(result, raise_on_failure, f"row counts do not reconcile: {rec}")
+    return result
+
+
+def _load_and_build(spark: SparkSession, root: str, as_of: str | None, target: str,
+                    result: RefreshResult) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Write the raw, fact, dimension and report tables; return the raw tables and all models."""
     # load: the sensitive columns are dropped before anything is written
     orders, result.order_source = _order_input(spark, root, as_of)
     raw_path, web_path = f"{target}/raw_supply_chain", f"{target}/raw_web_traffic"
@@ -131,27 +156,10 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
     counts["stg_products"] = counts["dim_products"]
     result.model_counts = {m: counts[m] for m in MODEL_ORDER}
 
-    # check: every declared check over the stored tables, recorded with its count
-    models = build_models(raw, raw_web)
+    models = build_models(raw, raw_web, fct)
     for name in STORED_MODELS:
         models[name] = spark.read.parquet(f"{target}/{name}")
-    check_path = f"{target}/check_results"
-    overwrite_table(quality.run_checks(models), check_path, "checks")
-    failing = spark.read.parquet(check_path).where(~F.col("passed"))
-    result.failing_checks = [tuple(r) for r in failing.select(
-        "model", "check", "column_name", "failures").collect()]
-    if result.failing_checks:
-        result.failed_stage = "check"
-        return _finish(result, raise_on_failure,
-                       f"{len(result.failing_checks)} data checks failed")
-
-    # reconcile
-    rec = quality.reconcile_row_counts(raw, raw_web, models["stg_orders"]).first().asDict()
-    result.reconciliation = rec
-    if not rec["passed"]:
-        result.failed_stage = "reconcile"
-        return _finish(result, raise_on_failure, f"row counts do not reconcile: {rec}")
-    return result
+    return raw, raw_web, models
 
 
 def _finish(result: RefreshResult, raise_on_failure: bool, message: str) -> RefreshResult:
@@ -174,6 +182,47 @@ def daily_refresh_counts(spark: SparkSession, root: str) -> DataFrame:
     return model_counts_frame(spark, daily_refresh(spark, root, raise_on_failure=False))
 
 
+def record_checks(spark: SparkSession, root: str, run_date: str) -> str:
+    """Refresh as of ``run_date`` and keep its check counts in the history table.
+
+    Rows of the same run date are replaced, those of other dates stay as they
+    are. Failing checks are recorded like passing ones. Returns the table's path.
+    """
+    history_path = table_path(spark, f"check_history/{source_key(root)}")
+    target = table_path(spark, f"check_runs/{source_key(root)}")
+    _, _, models = _load_and_build(spark, root, run_date, target, RefreshResult())
+    overwrite_table(quality.check_values(models), f"{history_path}/run_date={run_date}", "check_history")
+    return history_path
+
+
+def check_results_history(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh and its checks for every snapshot date; return the stored history."""
+    dates = [r[0] for r in extracts.read_extract(spark, root, extracts.ORDER_UPDATES)
+             .select(snapshots.SNAPSHOT_COLUMN).distinct().orderBy(snapshots.SNAPSHOT_COLUMN).collect()]
+    columns = "model string, column_name string, check string, failures long, run_date string"
+    if not dates:
+        return spark.createDataFrame([], columns).select("run_date", *CHECK_COLUMNS)
+    for date in dates:
+        path = record_checks(spark, root, date)
+    return spark.read.schema(columns).parquet(path).select("run_date", *CHECK_COLUMNS)
+
+
+def stored_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four report tables of the current extracts, built only if they are not stored yet.
+
+    They lie in a folder named by the extracts' files, and are complete once
+    it has a marker; so reports of replaced extracts are never returned.
+    """
+    files = {name: fs.file_versions(spark, extracts.extract_path(root, name))
+             for name in (extracts.ORDERS, extracts.ACCESS_LOG)}
+    digest = hashlib.sha1(repr(sorted((n, sorted(f.items())) for n, f in files.items())).encode()).hexdigest()
+    target = table_path(spark, f"reports/{source_key(root)}-{digest[:12]}")
+    if not fs.exists(spark, f"{target}/_complete"):
+        daily_refresh(spark, root, target=target, raise_on_failure=False)
+        fs.touch(spark, f"{target}/_complete")
+    return {name: spark.read.parquet(f"{target}/{name}") for name in (*ORDER_REPORTS, "rpt_web_traffic")}
+
+
 # --- incremental fact ----------------------------------------------------------------
 
 class IncrementalFact(SnapshotStore):
