@@ -12,24 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.llm.decontaminate import find_leaks
-from shipwise.llm.line_dedup import dedup_lines
-from shipwise.llm.mixing import CORPUS_MIXTURE, mix, with_domain
+from shipwise.llm.line_dedup import WORD, dedup_lines
+from shipwise.llm.mixing import corpus_mixture, mix
 from shipwise.llm.ngram_join import ngram_components
 from shipwise.llm.quality_rules import POLICIES, apply_policy, rule_ledger
-from shipwise.llm.tables import read_table, stored
+from shipwise.llm.tables import read_table, stored, unused
 
 
 def pass_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the current quality policy keeps."""
-    return apply_policy(rule_ledger(docs), POLICIES["v2"]).filter("kept").select(docs.columns)
+    # The documents' own columns are set aside, as the ledger adds some.
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return apply_policy(rule_ledger(rows), POLICIES["v2"]).filter("kept").select("document.*")
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """One of all rows with the same id and text. Only rows whose id repeats are moved."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without later copies of repeated line runs; those left without words go."""
-    left = dedup_lines(docs).filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.when(
-        F.col("removed_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    ).select(docs.columns)
+    removed = F.col(unused(docs, "removed_lines"))
+    left = dedup_lines(once_each(docs)).filter((removed == 0) | F.col("text").rlike(WORD))
+    return left.withColumn("n_chars", F.when(removed > 0, F.char_length("text").cast("long"))
+                           .otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,7 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn by the corpus mixture, with the number of ``copies`` of each."""
-    return mix(with_domain(docs), CORPUS_MIXTURE)
+    return mix(*corpus_mixture(docs))
 
 
 STAGES = [

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwise.llm.tables import read_table
+from shipwise.llm.tables import read_table, stored
 from shipwise.llm.words import word_lists
 
 PUNCTUATION = ".,;:!?\"'()[]{}"
@@ -69,10 +69,32 @@ def terms_of(words: list[str]) -> list[tuple[str, str]]:
     return list(zip(words, words[1:])) if len(words) != 1 else [(words[0], "")]
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What BM25 weights depend on: number of items, their mean length, and the items that
+    hold each term."""
+
+    items: int
+    mean_length: float
+    holders: dict[tuple[str, str], int]
+
+
+def statistics_of(items: list[str]) -> Statistics:
+    """Statistics of a few items."""
+    texts = [words_in(text) for text in items]
+    return Statistics(len(texts), sum(map(len, texts)) / max(1, len(texts)),
+                      Counter(term for words in texts if words for term in set(terms_of(words))))
+
+
 class ItemIndex:
-    """Inverted index of test items with block maxima."""
+    """Inverted index of test items with block maxima.
+
+    ``known`` are the statistics of the whole benchmark, if the items are a part of it.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, items: list[tuple[int, str]], known: Statistics | None = None,
+                 k1: float = 1.2, b: float = 0.75) -> None:
+        known = known or statistics_of([text for _, text in items])
         self.ids = [item_id for item_id, _ in items]
         texts = [words_in(text) for _, text in items]
         self.shingles = [shingles(words) for words in texts]
@@ -80,12 +102,11 @@ class ItemIndex:
                         for _, text in items]
         self.longest = max(map(len, texts), default=0)
         self.single_words = any(len(words) == 1 for words in texts)
-        counts = [Counter(terms_of(words)) for words in texts]
-        used = Counter(term for terms in counts for term in terms)
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        counts = [Counter(terms_of(words)) if words else Counter() for words in texts]
+        used, mean = known.holders, known.mean_length
         postings: dict[tuple[str, str], list[tuple[int, float]]] = {}
         for item, terms in enumerate(counts):
-            weights = {term: math.log(1 + (len(texts) - used[term] + 0.5) / (used[term] + 0.5))
+            weights = {term: math.log(1 + (known.items - used[term] + 0.5) / (used[term] + 0.5))
                        * n * (k1 + 1) / (n + k1 * (1 - b + b * len(texts[item]) / mean))
                        for term, n in terms.items()}
             total = sum(weights.values())
@@ -209,6 +230,21 @@ def _matcher(index: Broadcast, limits: Thresholds, item_type: pa.DataType):
     return match
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with each item's number of words, and one for each distinct term."""
+    for batch in batches:
+        rows = []
+        for shard, text in zip(*(column.to_pylist() for column in batch.columns)):
+            words = words_in(text)
+            rows.append((shard, len(words), None, None))
+            rows += [(shard, 0, *term) for term in set(terms_of(words))] if words else []
+        columns = zip(*rows) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(column), kind) for column, kind in
+             zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.string()))],
+            ["shard", "length", "first", "second"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, limits: Thresholds = Thresholds(),
                items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
     """Pairs of document and test item found in it: doc_id, item_id, score, shingle_share.
@@ -218,14 +254,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: Thresholds = Threshold
     match nothing.
     """
     items = items.select("item_id", "text").filter(F.length(F.trim("text")) > 0)
-    shards = max(1, math.ceil(items.count() / items_per_index))
+    rows = items.count()
+    shards = max(1, math.ceil(rows / items_per_index))
     item_type = items.schema["item_id"].dataType.simpleString()
+    shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    # The weights depend on all items, so their statistics are the same for every index.
+    terms = stored(items.select(shard_of.alias("shard"), "text").mapInArrow(
+        _item_terms, "shard long, length long, first string, second string"), "item-terms")
+    mean = (terms.agg(F.sum("length")).first()[0] or 0) / max(rows, 1)
+    holders = terms.filter("first is not null").groupBy("first", "second").agg(
+        F.count("*").alias("n"), F.collect_set("shard").alias("shards"))
+    holders = stored(holders, "item-term-counts")
 
     out = None
     for shard in range(shards):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
+        part = items.filter(shard_of == shard).toArrow()
         pairs = sorted(zip(part["item_id"].to_pylist(), part["text"].to_pylist()), key=str)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(pairs))
+        used = holders.filter(F.array_contains("shards", F.lit(shard).cast("long"))).toArrow()
+        known = Statistics(rows, mean, dict(zip(
+            zip(used["first"].to_pylist(), used["second"].to_pylist()), used["n"].to_pylist())))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(pairs, known))
         found = docs.select("doc_id", "text").mapInArrow(
             _matcher(index, limits, part.schema.field("item_id").type),
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, "

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipwise.llm.tables import read_table, stored
+from shipwise.llm.tables import read_table, stored, unused
 from shipwise.llm.words import words_of
 
 MIN_WORDS = 50
@@ -120,22 +120,21 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 min_words: int = MIN_WORDS) -> DataFrame:
     """Each document without later copies of repeated runs, and ``removed_lines``.
 
-    All columns stay; only ``text`` changes. Blank lines stay, NULL texts stay NULL, and a
+    (With underscores added if ``docs`` has such a column.) All columns stay; only ``text`` changes. Blank lines stay, NULL texts stay NULL, and a
     text of copies only keeps no words.
     """
     runs = stored(repeated_runs(docs, key, text, min_words).groupBy("doc").agg(
         F.collect_list(F.struct("first_line", "last_line")).alias("copied_runs")), "line-copies")
-    lines = F.split(F.col(text), "\n")
+    lines = F.split(F.col(f"d.`{text}`"), "\n")
     kept = F.filter(lines, lambda line, i: ~(line.rlike(WORD) & F.exists(
-        "copied_runs", lambda run: i.between(run["first_line"], run["last_line"]))))
+        "r.copied_runs", lambda run: i.between(run["first_line"], run["last_line"]))))
     # The copies grow with the corpus, so the join never relies on broadcasting them.
-    joined = docs.join(runs.withColumnRenamed("doc", "copied_doc").hint("merge"),
-                       F.col(key) == F.col("copied_doc"), "left")
+    joined = docs.alias("d").join(runs.alias("r").hint("merge"), F.col(f"d.`{key}`") == F.col("r.doc"), "left")
+    changed = F.col("r.copied_runs").isNotNull()
     return joined.select(
-        *[F.when(F.col("copied_runs").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)
-          if c == text else F.col(f"`{c}`") for c in docs.columns],
-        F.when(F.col("copied_runs").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-        .alias("removed_lines"))
+        *[F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(f"d.`{c}`")).alias(c)
+          if c == text else F.col(f"d.`{c}`") for c in docs.columns],
+        F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).alias(unused(docs, "removed_lines")))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

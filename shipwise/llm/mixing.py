@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipwise.llm.tables import read_table, stored
+from shipwise.llm.tables import read_table, stored, unused
 from shipwise.llm.words import words_of
 
 SLICES = 4096
@@ -50,7 +50,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
 
     ``leaves`` has one row per combination of the levels. Children are filled from the one
     that is short first (least supply per weight), so the level at which the rest shares
-    by weight follows from running sums over the siblings.
+    by weight follows from running sums over the siblings. A weight of 0 gives no budget.
     """
     levels = list(mixture.levels)
     supply = leaves.withColumn("supply", F.col("tokens").cast("double") * mixture.max_epochs)
@@ -58,7 +58,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     for depth, level in enumerate(levels):
         parents = levels[:depth]
         nodes = (supply.groupBy(*parents, level).agg(F.sum("supply").alias("supply"))
-                 .withColumn("weight", mixture.weight(level)))
+                 .withColumn("weight", mixture.weight(level)).filter("weight > 0"))
         if parents:
             same = [F.col(f"n.{p}").eqNullSafe(F.col(f"p.{p}")) for p in parents]
             nodes = nodes.alias("n").join(plan.alias("p"), same).select("n.*", "p.budget")
@@ -77,7 +77,8 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
         plan = nodes.select(*parents, level, F.least(
             F.col("supply"), F.coalesce(rate * F.col("weight"), F.col("supply"))).alias("budget"))
     same = [F.col(f"l.{level}").eqNullSafe(F.col(f"p.{level}")) for level in levels]
-    return leaves.alias("l").join(plan.alias("p"), same).select("l.*", "p.budget")
+    return leaves.alias("l").join(plan.alias("p"), same, "left").select(
+        "l.*", F.coalesce("p.budget", F.lit(0.0)).alias("budget"))
 
 
 def mix(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -85,7 +86,8 @@ def mix(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "tex
 
     Level columns must exist in ``docs``; a NULL value is a source of its own. Tokens are
     words; texts without words are never selected. Repeated keys are separate rows that are
-    selected together or not at all.
+    selected together or not at all. If ``docs`` has a column ``copies``, the new one gets an
+    underscore.
     """
     levels = list(mixture.levels)
     order = F.xxhash64(F.lit(mixture.seed), F.col(key))
@@ -115,34 +117,40 @@ def mix(docs: DataFrame, mixture: Mixture, key: str = "doc_id", text: str = "tex
             .select("d.*", (F.col("p.rest") - F.coalesce("p.taken", F.lit(0))).alias("room"))
             .withColumn("upto", F.sum("tokens").over(ranked))
             .filter("upto <= room").select(F.col(key).alias("edge_key")).distinct())
-    own = docs.withColumns({"mixed_slice": F.pmod(order, F.lit(SLICES)),
-                            "mixed_words": F.length(F.regexp_replace(
+    # Stored, the few keys have a known size, so the texts need not be shuffled to meet them.
+    edge = stored(edge, "mixture-edges")
+    at, has_words = unused(docs, "mixed_slice"), unused(docs, "mixed_words")
+    own = docs.withColumns({at: F.pmod(order, F.lit(SLICES)),
+                            has_words: F.length(F.regexp_replace(
                                 F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", "")) > 0})
     same = [F.col(f"o.{level}").eqNullSafe(F.col(f"p.{level}")) for level in levels]
-    joined = (own.filter("mixed_words").alias("o").join(last.alias("p"), same)
+    joined = (own.filter(F.col(has_words)).alias("o").join(last.alias("p"), same)
               .join(edge.alias("e"), F.col(f"o.{key}") == F.col("e.edge_key"), "left"))
+    copies = unused(docs, "copies")
     part = (F.col("p.edge").isNull() & (F.col("p.rest") > 0)) | (
-        F.col("o.mixed_slice") < F.col("p.edge")) | F.col("e.edge_key").isNotNull()
+        F.col(f"o.{at}") < F.col("p.edge")) | F.col("e.edge_key").isNotNull()
     return (joined.select(*[F.col(f"o.`{c}`") for c in docs.columns],
                           (F.col("p.epochs") + F.coalesce(part, F.lit(False)).cast("long"))
-                          .alias("copies"))
-            .filter("copies > 0"))
+                          .alias(copies))
+            .filter(F.col(copies) > 0))
 
 
-#: Long texts and English are rarer in raw crawls than wanted, so both weigh more.
-CORPUS_MIXTURE = Mixture(
-    levels=("domain", "lang", "source"),
-    weights={"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}})
 LONG_TEXT = 4000
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    """Add ``domain``: long-form or short-form text, by the text's length."""
-    return docs.withColumn("domain", F.when(
-        F.char_length("text") >= LONG_TEXT, "long").otherwise("short"))
+def corpus_mixture(docs: DataFrame) -> tuple[DataFrame, Mixture]:
+    """``docs`` with a ``domain``, long-form or short-form text, and the mixture over it.
+
+    Long texts and English are rarer in raw crawls than wanted, so both weigh more. If
+    ``docs`` has a column ``domain``, the new one gets an underscore.
+    """
+    domain = unused(docs, "domain")
+    mixture = Mixture(levels=(domain, "lang", "source"),
+                      weights={domain: {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}})
+    return docs.withColumn(domain, F.when(
+        F.char_length("text") >= LONG_TEXT, "long").otherwise("short")), mixture
 
 
 def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The documents that the corpus mixture selects, with their copies."""
-    docs = with_domain(read_table(spark, root, "documents"))
-    return mix(docs, CORPUS_MIXTURE).drop("text")
+    return mix(*corpus_mixture(read_table(spark, root, "documents"))).drop("text")

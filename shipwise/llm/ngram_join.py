@@ -1,11 +1,10 @@
 """Exact Jaccard join of documents on their word n-gram sets, with prefix trees.
 
-Sets are ordered by n-gram hash. To spread the trees over the cluster, the order is cut into
-ranges: sets this similar differ in fewer n-grams than there are ranges, so they agree on
-some whole ranges. Sets that share that many ranges with others are candidates. Clusters of candidates are joined with prefix
-trees (`PrefixTree`) of bounded size: a large cluster is dealt over several trees, which are
+Sets are ordered by n-gram hash. To spread the trees over the cluster, each set gets keys, some
+of which any similar set must share (`Ranges`): the contents of ranges of the order. Sets that share enough keys with others are candidates. Clusters of candidates are
+joined with prefix trees (`PrefixTree`) of bounded size: a large cluster is dealt over several trees, which are
 tied together by common sets, and the sets that stay apart from its main group are then
-looked up in the other trees that hold enough of their ranges, in blocks of bounded size.
+looked up in the other trees that hold enough of their keys, in blocks of bounded size.
 Copies of the same set are joined first and compared once.
 """
 
@@ -23,6 +22,8 @@ from shipwise.llm.prefix_tree import Groups, PrefixTree
 from shipwise.llm.tables import read_table, stored
 from shipwise.llm.words import hashed, mixed, word_lists
 
+#: Largest to smallest size in a class of set sizes.
+CLASS_WIDTH = 1.3
 TREE_SETS = 500
 SHARED_SETS = 16
 
@@ -51,9 +52,9 @@ def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 class Ranges:
     """Cuts the order of n-gram hashes into ranges, by classes of set sizes.
 
-    The sizes of two linked sets fall into the same class or neighbouring ones, so each set
-    is keyed for its own class and the next. There are more ranges than n-grams in which two
-    linked sets of the class can differ.
+    A linked set is in the same class or the next one, and a set that is large enough to have
+    links there is keyed for both. There are more ranges than n-grams in which two linked sets
+    of the class can differ, so they agree on some whole ranges. The keys are their contents.
     """
 
     def __init__(self, percent: int) -> None:
@@ -61,67 +62,88 @@ class Ranges:
         self.bounds = [1, 2]
 
     def keys(self, grams: np.ndarray) -> list[tuple[np.ndarray, int]]:
-        """Per class: keys of the ranges' contents, and how many a linked set shares at least.
-
-        Empty ranges have no key, since unrelated sets have them in common. Only a set with
-        more of them than there are spare ranges is keyed by them too.
-        """
+        """Keys for one or two classes, and how many of them a linked set shares at least."""
         size = len(grams)
         while self.bounds[-2] <= size:
-            self.bounds.append(100 * self.bounds[-1] // self.percent + 1)
+            last = self.bounds[-1]
+            self.bounds.append(max(int(CLASS_WIDTH * last), 100 * last // self.percent) + 1)
         own = int(np.searchsorted(self.bounds, size, "right")) - 1
-        scattered = mixed(grams, np.full(size, 1, np.uint64))
-        out = []
-        for group in (own, own + 1):
-            largest = self.bounds[group + 1] - 1
-            differ = 2 * (100 - self.percent) * largest // (100 + self.percent)
-            spare = 2 + differ // 10
-            count = differ + 1 + spare
-            edges = (np.arange(count, dtype=np.uint64) * np.uint64((1 << 64) // count))
-            at = np.searchsorted(grams, edges)
-            full = np.diff(np.append(at, size)) > 0
-            sums = np.zeros(count, np.uint64)
-            sums[full] = np.add.reduceat(scattered, at[full])
-            names = mixed(sums, np.arange(count, dtype=np.uint64) + np.uint64(group << 32))
-            empty = count - int(full.sum())
-            out.append((names, 1) if empty > spare else (names[full], 1 + spare - empty))
-        return out
-
-
-def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+        classes = [own] if 100 * size < self.percent * self.bounds[own + 1] else [own, own + 1]
+        return [self.ranges(grams, group) for group in classes]
+
+    def ranges(self, grams: np.ndarray, group: int) -> tuple[np.ndarray, int]:
+        """Empty ranges have no key, since unrelated sets have them in common. Only a set with
+        more of them than there are spare ranges is keyed by them too."""
+        largest = self.bounds[group + 1] - 1
+        differ = 2 * (100 - self.percent) * largest // (100 + self.percent)
+        spare = 2 + differ // 10
+        count = differ + 1 + spare
+        edges = (np.arange(count, dtype=np.uint64) * np.uint64((1 << 64) // count))
+        at = np.searchsorted(grams, edges)
+        full = np.diff(np.append(at, len(grams))) > 0
+        sums = np.zeros(count, np.uint64)
+        sums[full] = np.add.reduceat(mixed(grams, np.full(len(grams), 1, np.uint64)), at[full])
+        names = mixed(sums, np.arange(count, dtype=np.uint64) + np.uint64(group << 32))
+        empty = count - int(full.sum())
+        return (names, 1) if empty > spare else (names[full], 1 + spare - empty)
+
+
+def _sums(sets: list[np.ndarray], seed: int) -> pa.Array:
+    return pa.array([int(mixed(grams, np.full(len(grams), seed, np.uint64)).sum().astype(np.int64))
+                     for grams in sets], pa.int64())
+
+
+def _described(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """Each document's set size and two hashes of its set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = Ranges(percent)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 sets = ngram_sets(part.column(1), size)
-                keys = [ranges.keys(grams) if len(grams) else [(grams, 1)] * 2 for grams in sets]
-                sums = [[int(mixed(grams, np.full(len(grams), seed, np.uint64)).sum().astype(np.int64))
-                         for grams in sets] for seed in (2, 3)]
-                columns = [part.column(0), pa.array(list(map(len, sets)), pa.int64()),
-                           pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64())]
-                for side in (0, 1):
-                    lists = [both[side][0] for both in keys]
-                    columns += [
-                        pa.ListArray.from_arrays(
-                            pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()),
-                            pa.array(np.concatenate(lists).view(np.int64))),
-                        pa.array([both[side][1] for both in keys], pa.int64())]
                 yield pa.RecordBatch.from_arrays(
-                    columns, ["doc", "n", "set1", "set2", "keys0", "need0", "keys1", "need1"])
+                    [part.column(0), pa.array(list(map(len, sets)), pa.int64()), _sums(sets, 2), _sums(sets, 3)],
+                    ["doc", "n", "set1", "set2"])
 
     return docs.select(F.col(key).cast("long"), text).mapInArrow(
-        describe, "doc long, n long, set1 long, set2 long, keys0 array<long>, need0 long, "
-                  "keys1 array<long>, need1 long")
+        describe, "doc long, n long, set1 long, set2 long")
+
+
+def _keyed(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Rows (set, side, need, range): the keys of every set, which is named by its first hash.
+
+    The sets are built a second time here, as their keys take more room than the texts. A
+    task gives the keys of a set's copies once.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges, seen = Ranges(percent), set()
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                sets = [grams for grams in ngram_sets(batch.column(0).slice(start, 1000), size) if len(grams)]
+                rows = []
+                for name, grams in zip(_sums(sets, 2).to_pylist(), sets):
+                    if name not in seen:
+                        seen.add(name)
+                        rows += [(name, side, *both) for side, both in enumerate(ranges.keys(grams))]
+                names, sides, lists, needs = zip(*rows) if rows else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.int64()), pa.array(sides, pa.int32()), pa.array(needs, pa.int32()),
+                     pa.ListArray.from_arrays(
+                         pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()),
+                         pa.array(np.concatenate([np.empty(0, np.uint64), *lists]).view(np.int64)))],
+                    ["set", "side", "need", "keys"])
+
+    return (docs.select(text).mapInArrow(keys, "set long, side int, need int, keys array<long>")
+            .select("set", "side", "need", F.explode("keys").alias("range"))
+            .repartition("range").distinct())
 
 
 def _candidates(keyed: DataFrame) -> DataFrame:
-    """Rows of ``keyed`` (doc, side, need, range) whose set shares ``need`` ranges with others.
+    """Rows of ``keyed`` whose set shares ``need`` keys with others.
 
-    Dropping a set can leave others with too few shared ranges, so this is done again until
+    Dropping a set can leave others with too few shared keys, so this is done again until
     little changes. Linked sets keep each other.
     """
-    in_range, in_set = Window.partitionBy("range"), Window.partitionBy("doc", "side")
+    in_range, in_set = Window.partitionBy("range"), Window.partitionBy("set", "side")
     rows = None
     while True:
         keyed = stored(keyed.withColumn("sets", F.count("*").over(in_range)).filter("sets > 1")
@@ -135,7 +157,7 @@ def _candidates(keyed: DataFrame) -> DataFrame:
 def _trees_to_search(keyed: DataFrame, apart: DataFrame, members: DataFrame) -> DataFrame:
     """Trees other than its own in which a set of ``apart`` can have a link: cluster, doc, tree.
 
-    A linked set shares ``need`` ranges, so a tree whose sets have fewer of them has no link.
+    A linked set shares ``need`` keys, so a tree whose sets have fewer of them has no link.
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,9 +172,13 @@ def _trees_to_search(keyed: DataFrame, apart: DataFrame, members: DataFrame) ->
                  pa.array([doc for _, doc in docs], pa.int64()), pa.array(trees, pa.int64())],
                 ["cluster", "doc", "tree"])
 
-    holders = (keyed.join(members.select("doc", "tree"), "doc").groupBy("range")
+    # One row per set is joined, not one per key.
+    keys = stored(keyed.groupBy("set", "side", "need").agg(F.collect_list("range").alias("keys")), "ngram-keys")
+    holders = (keys.select("set", "keys").join(members.select("set", "tree"), "set")
+               .select("tree", F.explode("keys").alias("range")).groupBy("range")
                .agg(F.collect_set("tree").alias("trees")))
-    return (keyed.join(apart.select("cluster", "doc", F.col("tree").alias("own")), "doc")
+    return (keys.join(apart.select("cluster", "doc", "set", F.col("tree").alias("own")), "set")
+            .select("cluster", "doc", "side", "need", "own", F.explode("keys").alias("range"))
             .join(holders, "range").groupBy("cluster", "doc", "side", "need", "own")
             .agg(F.collect_list("trees").alias("trees"))
             .mapInArrow(choose, "cluster long, doc long, tree long").distinct())
@@ -189,24 +215,21 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     empty set and are linked with nothing. Keys are unique integers; other columns are left
     out.
     """
-    described = stored(_described(docs, key, text, size, percent), "ngram-keys")
+    described = stored(_described(docs, key, text, size), "ngram-sets")
     same = described.filter("n > 0").groupBy("set1", "set2").agg(F.min("doc").alias("first"))
-    members = stored(described.select("doc", "n", "set1", "set2").join(same, ["set1", "set2"], "left")
-                     .select("doc", "n", F.coalesce("first", "doc").alias("first")), "ngram-members")
-    firsts = members.filter("n > 0 and doc = first").select("doc")
-    sides = F.explode(F.array(*[
-        F.struct(F.lit(side).alias("side"), F.col(f"need{side}").alias("need"),
-                 F.col(f"keys{side}").alias("keys")) for side in (0, 1)]))
-    keyed = (described.join(firsts, "doc", "left_semi").select("doc", sides.alias("x"))
-             .select("doc", "x.side", "x.need", F.explode("x.keys").alias("range")))
-    keyed = _candidates(keyed)
-    stars = (keyed.withColumn("hub", F.min("doc").over(Window.partitionBy("range")))
-             .filter("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct())
-    clusters = components(stars).select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
+    members = stored(described.join(same, ["set1", "set2"], "left")
+                     .select("doc", "n", F.coalesce("first", "doc").alias("first"), F.col("set1").alias("set")),
+                     "ngram-members")
+    keyed = _candidates(_keyed(docs, text, size, percent))
+    stars = (keyed.withColumn("hub", F.min("set").over(Window.partitionBy("range")))
+             .filter("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct())
+    clusters = components(stars).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
     trees = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
+    clustered = stored(members.filter("n > 0 and doc = first").select("doc", "set")
+                       .join(clusters.join(trees, "cluster"), "set"), "ngram-clustered")
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     # The clustered documents grow with the corpus, so they are never broadcast.
-    sets = stored(texts.join(clusters.join(trees, "cluster").hint("merge"), "doc")
+    sets = stored(texts.join(clustered.hint("merge"), "doc")
                   .withColumn("at", F.pmod(F.xxhash64("doc"), F.lit(1 << 30))), "ngram-clusters")
 
     ranked = Window.partitionBy("cluster").orderBy("at", "doc")

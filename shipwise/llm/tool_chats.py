@@ -9,6 +9,7 @@ canonical JSON: sorted keys, no spaces, numbers and text in one form.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,12 +23,26 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 Schema = dict[str, tuple[str, bool]]
 
 
+def _number(text: str) -> int | float:
+    """A JSON number with a point or exponent; whole numbers are the same with and without."""
+    value = float(text)
+    return int(value) if value.is_integer() and abs(value) < 2**53 else value
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parsed(arguments: str | None) -> object:
+    return json.loads(arguments or "{}", parse_float=_number, parse_constant=_no_constant)
+
+
 def argument_error(arguments: str | None, schema: Schema | None) -> str | None:
     """What is wrong with a call's JSON arguments; None if they fit the schema."""
     if schema is None:
         return "unknown tool"
     try:
-        values = json.loads(arguments or "{}")
+        values = parsed(arguments)
     except (ValueError, RecursionError):
         return "arguments are not JSON"
     if not isinstance(values, dict):
@@ -44,8 +59,9 @@ def argument_error(arguments: str | None, schema: Schema | None) -> str | None:
 
 
 def canonical(value: object) -> str:
-    """JSON text that is the same for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON text that is the same for equal values. Half surrogate pairs stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def format_chats(messages: DataFrame, schemas: dict[str, Schema]) -> DataFrame:
@@ -90,7 +106,7 @@ def format_chats(messages: DataFrame, schemas: dict[str, Schema]) -> DataFrame:
                     readable = wrong != "arguments are not JSON"
                     message["tool_call"] = {
                         "id": row["call_id"], "name": row["tool"],
-                        "arguments": json.loads(row["arguments"] or "{}") if readable else row["arguments"]}
+                        "arguments": parsed(row["arguments"]) if readable else row["arguments"]}
                 elif row["step"]:
                     message["call_id"] = row["call_id"]
                 states.append(status)
