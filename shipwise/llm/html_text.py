@@ -4,8 +4,8 @@ The standard library's streaming parser turns a page into lines, one per block e
 Each line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel,
 and the smoothed ratios are split into two clusters; the high one is dense text. Menus,
 headers, footers, notices, adverts, forms and comment sections are left out by their element
-or their class, id or role. Forms and names are judged once the page is read: one that marks
-most of the dense text wraps the content and hides nothing. If an article or main element
+or their class, id or role. Comment sections always go. Forms and other names are judged once
+the page is read: one that marks most of the dense text wraps the content and hides nothing. If an article or main element
 holds most of the dense text that is left, it is the content, short lines included;
 otherwise everything that is left is.
 """
@@ -13,7 +13,7 @@ otherwise everything that is left is.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +37,14 @@ NOTICE = re.compile(
     r"widget)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
 CLOSED_BY_BLOCK = frozenset("p li dt dd tr td th option".split())
+#: Blocks of text; a class such as "notice" on them is a matter of style.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd figure figcaption td th".split())
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?)(?:$|[\s_-])", re.IGNORECASE)
+#: A class or id that names reader comments as a whole.
+COMMENTS = re.compile(
+    r"(?:(?:article|post|reader|user)s?[_-]?)?(?:comments?|replies|respond|disqus)"
+    r"(?:[_-]?(?:area|block|body|box|container|content|form|items?|list|section|text|thread|wrap(?:per)?|\d+))*",
+    re.IGNORECASE)
 
 
 #: An article with a smaller share of the dense text is a teaser beside the content.
@@ -53,6 +61,8 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int]] = []
+        self.times_open: Counter[str] = Counter()
+        self.comments: set[int] = set()
         self.region, self.hidden = 0, 0
         self.parents, self.tags_of = [0], [""]
         self.marks: list[frozenset[str]] = [frozenset()]
@@ -82,9 +92,10 @@ class PageLines(HTMLParser):
             return set()
         own = f"<{len(self.parents)}>"
         marks = {own} if tag == "form" else set()
+        names = ADVERT if tag in TEXT_BLOCKS else NOTICE
         for name, value in attrs:
-            if name in ("class", "id") and value and NOTICE.search(value):
-                marks.update(word for word in value.split() if NOTICE.search(word))
+            if name in ("class", "id") and value and tag not in INLINE and names.search(value):
+                marks.update(word for word in value.split() if names.search(word))
             if name == "hidden" or name == "role" and value in ROLES:
                 marks.add(own)
         return marks
@@ -98,12 +109,18 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         self.open.append((tag, self.region, self.hidden))
+        self.times_open[tag] += 1
         if self.hidden or tag in HIDDEN or (
-                tag == "header" and not any(t == "article" for t, *_ in self.open)):
+                tag == "header" and not self.times_open["article"] and not self.times_open["main"]):
             self.hidden += 1
             return
         marks = self.marks_of(tag, attrs)
-        if marks or tag in ("article", "main"):
+        comments = tag not in INLINE and tag not in ("html", "body", "main") and any(
+            COMMENTS.fullmatch(word) for name, value in attrs if name in ("class", "id") and value
+            for word in value.split())
+        if comments:
+            self.comments.add(len(self.parents))
+        if marks or comments or tag in ("article", "main"):
             self.parents.append(self.region)
             self.tags_of.append(tag)
             self.marks.append(frozenset(marks))
@@ -113,6 +130,8 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        if not self.times_open[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.close_element(at)
@@ -122,18 +141,26 @@ class PageLines(HTMLParser):
 
     def close_element(self, at: int) -> None:
         _, self.region, self.hidden = self.open[at]
+        self.times_open.subtract(tag for tag, *_ in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.pieces.append((self.region, data))
 
-    def around(self, region: int) -> list[int]:
-        """The region and those that hold it, without the page itself."""
-        out = []
-        while region:
-            out.append(region)
-            region = self.parents[region]
+    def last_inside(self) -> list[int]:
+        """The last region within each region; those between are within it too."""
+        out = list(range(len(self.parents)))
+        for region in range(len(out) - 1, 0, -1):
+            out[self.parents[region]] = max(out[self.parents[region]], out[region])
+        return out
+
+    def within(self, outer: set[int]) -> set[int]:
+        """The regions of ``outer`` and all inside them."""
+        out = set(outer)
+        for region in range(1, len(self.parents)):
+            if self.parents[region] in out:
+                out.add(region)
         return out
 
 
@@ -159,24 +186,16 @@ def split_point(values: np.ndarray) -> float:
         low, high = means
 
 
-def dense_text(lines: list[tuple[int, str, int]]) -> dict[int, int]:
-    """Characters of dense text directly in each region."""
+def dense_text(page: PageLines, lines: list[tuple[int, str, int]]) -> list[int]:
+    """Characters of dense text in each region, with all inside it."""
     lengths = np.array([len(text) for _, text, _ in lines], float)
     ratios = smoothed(lengths / np.maximum([tags for *_, tags in lines], 1))
-    out: dict[int, int] = defaultdict(int)
+    out = [0] * len(page.parents)
     for (region, text, _), high in zip(lines, ratios >= split_point(ratios)):
         if high:
             out[region] += len(text)
-    return out
-
-
-def articles(page: PageLines, dense: dict[int, int]) -> dict[int, int]:
-    """Characters of dense text in each article and main element."""
-    out: dict[int, int] = defaultdict(int)
-    for region, length in dense.items():
-        for outer in page.around(region):
-            if page.tags_of[outer] in ("article", "main"):
-                out[outer] += length
+    for region in range(len(out) - 1, 0, -1):
+        out[page.parents[region]] += out[region]
     return out
 
 
@@ -185,23 +204,21 @@ def notices(page: PageLines, lines: list[tuple[int, str, int]]) -> set[int]:
 
     The content is the longest article, else the main element, else the page.
     """
-    dense = dense_text(lines)
-    held, total = articles(page, dense), sum(dense.values())
-    article = max((r for r in held if held[r] >= LEAST_ARTICLE * total),
-                  key=lambda r: (page.tags_of[r] == "article", held[r], r), default=0)
+    dense, last = dense_text(page, lines), page.last_inside()
+    article = max((r for r, tag in enumerate(page.tags_of) if tag and dense[r] >= LEAST_ARTICLE * dense[0]
+                   and tag in ("article", "main")),
+                  key=lambda r: (page.tags_of[r] == "article", dense[r], r), default=0)
     covered: dict[str, int] = defaultdict(int)
-    for region, length in dense.items():
-        around = page.around(region)
-        if not article or article in around:
-            for mark in frozenset().union(*[page.marks[r] for r in around]):
-                covered[mark] += length
-    most = (held[article] if article else total) / 2
-    out: set[int] = set()
-    for region in range(1, len(page.parents)):
-        marks = page.marks[region]
-        if page.parents[region] in out or marks and all(covered[mark] <= most for mark in marks):
-            out.add(region)
-    return out
+    upto: dict[str, int] = {}
+    for region, marks in enumerate(page.marks):
+        inside = dense[region] if article <= region <= last[article] else (
+            dense[article] if region < article <= last[region] else 0)
+        for mark in marks:
+            if region > upto.get(mark, 0):  # not inside another region with this mark
+                covered[mark] += inside
+                upto[mark] = last[region]
+    return page.within({region for region, marks in enumerate(page.marks)
+                        if marks and all(covered[mark] <= dense[article] / 2 for mark in marks)})
 
 
 def main_text(html: str | None) -> str:
@@ -210,16 +227,17 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines(set())
+    left_out = page.within(page.comments)
+    lines = page.lines(left_out)
     if lines and any(page.marks):
-        lines = page.lines(notices(page, lines))
+        lines = page.lines(left_out | notices(page, lines))
     if not lines:
         return ""
-    dense = dense_text(lines)
-    held = articles(page, dense)
-    best = max(held, key=lambda r: (held[r], r), default=0)
-    if best and held[best] >= sum(dense.values()) / 2:
-        lines = [line for line in lines if best in page.around(line[0])]
+    dense, last = dense_text(page, lines), page.last_inside()
+    best = max((r for r, tag in enumerate(page.tags_of) if tag in ("article", "main")),
+               key=lambda r: (dense[r], r), default=0)
+    if best and dense[best] >= dense[0] / 2:
+        lines = [line for line in lines if best <= line[0] <= last[best]]
     return "\n".join(text for _, text, _ in lines)
 
 

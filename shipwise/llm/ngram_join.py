@@ -236,6 +236,8 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     shared = (sets.filter("trees > 1").select("cluster", "doc", "at")
               .withColumn("nth", F.row_number().over(ranked)).filter(F.col("nth") <= SHARED_SETS)
               .select("cluster", "doc"))
+    # Stored, these few rows have a known size, so the texts need not be shuffled to meet them.
+    shared = stored(shared, "ngram-shared")
     everywhere = F.expr("sequence(0L, trees - 1)")
     spread = sets.join(shared.withColumn("everywhere", F.lit(True)), ["cluster", "doc"], "left")
     spread = spread.withColumn("tree", F.explode(F.when(F.col("everywhere"), everywhere).otherwise(
@@ -246,10 +248,9 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
     if not sets.filter("trees > 1").isEmpty():
         parts = components(links).withColumnRenamed("node", "doc")
-        large = (sets.filter("trees > 1").join(parts, "doc", "left")
-                 .withColumn("known", F.coalesce("component", "doc"))
-                 .withColumn("tree", F.pmod("at", "trees")).drop("component"))
-        large = stored(large, "ngram-large")
+        large = stored(sets.filter("trees > 1").select("cluster", "set", "doc", F.pmod("at", "trees").alias("tree"))
+                       .join(parts, "doc", "left").withColumn("known", F.coalesce("component", "doc"))
+                       .drop("component"), "ngram-large")
         main = (large.groupBy("cluster", "known").count().groupBy("cluster")
                 .agg(F.max_by("known", F.struct("count", "known")).alias("main")))
         apart = large.join(main, "cluster").filter("known != main")
@@ -257,15 +258,15 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
         blocks = searched.groupBy("cluster", "tree").agg(F.ceil(F.count("*") / TREE_SETS).alias("blocks"))
         probes = (searched.join(blocks, ["cluster", "tree"])
                   .withColumn("block", F.pmod(F.xxhash64(F.lit(1), "doc"), "blocks"))
-                  .join(large.select("doc", "text", "known").hint("merge"), "doc")
-                  .withColumn("member", F.lit(False)))
+                  .join(large.select("doc", "known"), "doc").withColumn("member", F.lit(False)))
         held = (large.join(blocks, ["cluster", "tree"])
                 .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
                 .withColumn("member", F.lit(True)))
-        columns = ["cluster", "tree", "block", "doc", "text", "known", "member"]
+        columns = ["cluster", "tree", "block", "doc", "known", "member"]
+        wanted = stored(probes.select(columns).union(held.select(columns)), "ngram-blocks")
         links = links.union(stored(_tree_links(
-            probes.select(columns).union(held.select(columns)).withColumn("probe", ~F.col("member")),
-            size, percent), "ngram-links"))
+            wanted.join(sets.filter("trees > 1").select("doc", "text"), "doc")
+            .withColumn("probe", ~F.col("member")), size, percent), "ngram-links"))
     found = components(links)
     return (members.join(found, F.col("first") == F.col("node"), "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),

@@ -6,6 +6,7 @@ import json
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -102,6 +103,32 @@ def test_pages_without_an_article_keep_title_and_end():
     assert main_text(page) == "\n".join(["Title", *[long.strip()] * 3, "The end."])
 
 
+@pytest.mark.parametrize("comment", ["<li class='comment even'><p>{}</p></li>", "<article class=comment-body><p>{}</p></article>",
+                                     "<div id=comment-7><p>{}</p></div>"])
+@pytest.mark.parametrize("frame", ["<article>{}</article>{}", "<div>{}</div>{}", "<main>{}{}</main>"])
+def test_comments_never_appear(frame, comment):
+    long = "many words so that this block has a high ratio of text to tags"
+    text = [f"{long} {i}" for i in range(4)]
+    comments = "".join(comment.format(f"{long} comment {i}") for i in range(40))
+    page = frame.format("".join(f"<p>{line}</p>" for line in text), f"<section id=comments><h2>Replies</h2>{comments}</section>")
+    assert main_text(f"<body>{page}</body>") == "\n".join(text)
+
+
+def test_styled_text_inside_the_content_stays():
+    long = "many words so that this block has a high ratio of text to tags"
+    page = (f"<body><header>Site</header><main><header><h1>Title</h1></header><p>{long}<p class=notice>{long} 2"
+            f"<pre>x = 1 <span class=hljs-comment># one</span></pre><div class=ad>{long}</div><p>{long} 3</main></body>")
+    assert main_text(page) == f"Title\n{long}\n{long} 2\nx = 1 # one\n{long} 3"
+
+
+@pytest.mark.parametrize("page", ["<div class=share>" * 40_000 + "text", "<b>" * 40_000 + "</i>" * 40_000 + "text",
+                                  "<section>" * 40_000 + "text" + "</section>" * 40_000])
+def test_deeply_nested_pages_take_little_time(page):
+    start = time.process_time()
+    assert main_text(f"<p>before</p>{page}").startswith("before")
+    assert time.process_time() - start < 4
+
+
 def test_toxicity_is_learned_from_labels(spark):
     draw = random.Random(6)
     words, rude = [f"w{i}" for i in range(200)], ["grumble", "blockhead", "nitwit"]
