@@ -178,6 +178,12 @@ def test_language_scores_tell_sentences_from_common_pairs(spark):
     assert rows[20] > rows[21] + 0.5
 
 
+def test_texts_without_words_have_no_mean_score(spark):
+    docs = spark.createDataFrame([(1, None), (2, " \n"), (2, "")], "doc_id long, text string")
+    assert [(r.n_words, r.log_score, r.mean_log_score) for r in score_texts(docs).collect()] == [(0, 0.0, None)] * 3
+    assert score_texts(docs.limit(0)).count() == 0
+
+
 def test_benchmark_search_is_exact_and_leaks_are_found(spark):
     draw = random.Random(2)
     words = [f"w{i}" for i in range(60)]
