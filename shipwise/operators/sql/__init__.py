@@ -69,6 +69,8 @@ DEPENDS_ON = {
     "label_encode": ("training_features",),
     "drop_unusable_features": ("candidate_features",),
     "late_rate_by_route": ("fct_orders",),
+    "late_rate_drivers": ("fct_orders",),
+    "kpi_restatements": (),
 }
 
 # Queries whose SQL is another model's file under a different name.
