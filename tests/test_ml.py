@@ -188,3 +188,15 @@ def test_split_with_one_hot_key_of_distinct_rows(spark, monkeypatch):
     quotas = sampling.largest_remainder_quotas(
         {c: sum(v for (l, _), v in counts.items() if l == c) for c in (0, 1)}, 200)
     assert counts[(0, True)] == quotas[0] and counts[(1, True)] == quotas[1]
+
+
+def test_small_inputs_are_fitted_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(3000).select("id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        assert models.arranged_for_training(rows, ["id"]).rdd.getNumPartitions() == models.FIT_TASKS
+        monkeypatch.setattr(models, "FIT_TASK_ROWS", 100)
+        assert models.arranged_for_training(rows, ["id"]).rdd.getNumPartitions() == 30
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
