@@ -200,3 +200,16 @@ def test_small_inputs_are_fitted_in_few_tasks(spark, monkeypatch):
         assert models.arranged_for_training(rows, ["id"]).rdd.getNumPartitions() == 30
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_leaf_shares_are_worked_out_once_per_set_of_held_conditions():
+    leaf = {"left": -1, "right": -1, "feature": -1, "threshold": 0.0}
+    ensemble = shap.PathEnsemble(2)
+    ensemble.add_tree({0: {"left": 1, "right": 2, "feature": 1, "threshold": 0.5, "cover": 10.0},
+                       1: {**leaf, "cover": 4.0, "prediction": 1.0},
+                       2: {**leaf, "cover": 6.0, "prediction": 3.0}}, 0.5)
+    ensemble.freeze()
+    assert np.allclose(ensemble.shares(1)[:, :, 0], [[-1.8, 1.2], [-0.4, 0.6]])
+    assert ensemble.shares(1) is ensemble.shares(1)
+    # A missing value goes right: 3 - (0.4 * 1 + 0.6 * 3).
+    assert np.allclose(ensemble.shap_values(np.array([[0.0, np.nan], [0.0, 0.5]])), [[0, 0.8], [0, -1.2]])
