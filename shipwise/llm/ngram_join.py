@@ -154,6 +154,40 @@ def _candidates(keyed: DataFrame) -> DataFrame:
             return keyed
 
 
+def _trees(clusters: DataFrame) -> DataFrame:
+    """The number of trees that each cluster is dealt over."""
+    return clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
+
+
+def _linked_by_rare_ngrams(sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (doc, cluster) of the ``sets`` that can have links, in clusters that hold these links.
+
+    A linked set has ``percent`` of a set's n-grams in common with it. So of each set's n-grams,
+    the most frequent can be left out as long as fewer than these are, and any two linked sets
+    still share one. What is left is rare and does not tie together sets that only have some
+    passages in common.
+    """
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                found = ngram_sets(part.column(1), size)
+                sizes = np.array(list(map(len, found)), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                     pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))],
+                    ["doc", "n", "gram"])
+
+    in_gram, in_doc = Window.partitionBy("gram"), Window.partitionBy("doc")
+    rare = (sets.select("doc", "text").mapInArrow(grams, "doc long, n long, gram long")
+            .withColumn("sets", F.count("*").over(in_gram)).filter("sets > 1")
+            .withColumn("nth", F.row_number().over(in_doc.orderBy(F.desc("sets"), F.desc("gram"))))
+            .filter(100 * F.col("nth") >= percent * F.col("n")).select("doc", "gram"))
+    return components(rare.withColumn("hub", F.min("doc").over(in_gram)).filter("doc != hub")
+                      .select(F.col("doc").alias("a"), F.col("hub").alias("b"))).withColumnsRenamed(
+                          {"node": "doc", "component": "cluster"})
+
+
 def _trees_to_search(keyed: DataFrame, apart: DataFrame, members: DataFrame) -> DataFrame:
     """Trees other than its own in which a set of ``apart`` can have a link: cluster, doc, tree.
 
@@ -224,13 +258,19 @@ def ngram_components(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     stars = (keyed.withColumn("hub", F.min("set").over(Window.partitionBy("range")))
              .filter("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct())
     clusters = components(stars).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
-    trees = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
+    trees = _trees(clusters)
     clustered = stored(members.filter("n > 0 and doc = first").select("doc", "set")
                        .join(clusters.join(trees, "cluster"), "set"), "ngram-clustered")
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     # The clustered documents grow with the corpus, so they are never broadcast.
     sets = stored(texts.join(clustered.hint("merge"), "doc")
                   .withColumn("at", F.pmod(F.xxhash64("doc"), F.lit(1 << 30))), "ngram-clusters")
+    large = sets.filter("trees > 1")
+    if not large.isEmpty():
+        parts = _linked_by_rare_ngrams(large, size, percent)
+        parts = stored(parts.join(_trees(parts), "cluster"), "ngram-parts")
+        sets = sets.filter("trees = 1").unionByName(
+            stored(large.drop("cluster", "trees").join(parts, "doc"), "ngram-clusters"))
 
     ranked = Window.partitionBy("cluster").orderBy("at", "doc")
     shared = (sets.filter("trees > 1").select("cluster", "doc", "at")

@@ -73,6 +73,25 @@ def test_ngram_join_finds_every_link(spark, monkeypatch, tree_sets, shared_sets)
         key: (len(sets[key]), expected[key]) for key in sets}
 
 
+def test_common_passages_do_not_multiply_the_join(spark, monkeypatch):
+    # Made-up texts: each has four of eight common passages, so all are loosely tied together.
+    draw = random.Random(8)
+    passages = [" ".join(f"p{i}x{j}" for j in range(40)) for i in range(8)]
+    docs = [(i, " ".join([*draw.sample(passages, 4), *(f"own{i}x{j}" for j in range(30))])) for i in range(150)]
+    docs += [(1000 + i, docs[i][1].replace(f"own{i}x29", "new")) for i in range(10)]
+    searched, search = [], ngram_join._tree_links
+
+    def counted(rows, *settings):
+        searched.append(rows.count())
+        return search(rows, *settings)
+    monkeypatch.setattr(ngram_join, "TREE_SETS", 10)
+    monkeypatch.setattr(ngram_join, "SHARED_SETS", 2)
+    monkeypatch.setattr(ngram_join, "_tree_links", counted)
+    found = ngram_join.ngram_components(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {key: key % 1000 for key, _ in docs}
+    assert sum(searched) <= 2 * len(docs)
+
+
 def test_ngram_join_tasks_hold_a_bounded_number_of_sets(spark, monkeypatch):
     """Texts of one template that are alike but below the threshold, and one late pair."""
     draw = random.Random(8)
