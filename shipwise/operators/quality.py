@@ -360,13 +360,15 @@ def repeated_item_ids(raw: DataFrame) -> DataFrame:
             .where(F.col("_n") > 1).select("order_item_id", F.lit(True).alias("_repeated")))
 
 
-def with_all_rules(checked: DataFrame) -> DataFrame:
+def with_all_rules(checked: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Add the repeated-item rule to rows that already carry their row-local ``rules``.
 
+    ``repeated`` gives the :func:`repeated_item_ids` of ``checked`` if they are known.
+
     The repeated ids are a small aggregate; the join back is broadcast by
     adaptive execution when that set is small and shuffled otherwise.
     """
-    flagged = checked.join(repeated_item_ids(checked), on="order_item_id", how="left")
+    flagged = checked.join(repeated or repeated_item_ids(checked), on="order_item_id", how="left")
     return flagged.withColumn(
         "rules",
         F.when(F.col("_repeated"), F.concat(F.col("rules"), F.array(F.lit(REPEATED_ITEM_RULE))))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipwise.operators import quality
 from shipwise.session import checkpoint_root, source_key, table_path
 from shipwise.sources import extracts, fs
-from shipwise.sources.sinks import overwrite_table
+from shipwise.sources.sinks import overwrite_table, stored
 from shipwise.streaming import reports as sr
 
 
@@ -102,11 +102,15 @@ def validate_order_lines(spark: SparkSession, root: str, streaming: bool = False
         checked = _checked_batches(spark, root, max_files_per_trigger)
     else:
         checked = quality.row_rules(extracts.raw_orders(spark, root))
+    # Whole rows are written to the clean table only; the rules and the quarantine need few columns.
+    repeated = stored(quality.repeated_item_ids(checked), "repeated-items")
+    clean = quality.clean_rows(checked).join(repeated, on="order_item_id", how="left_anti")
     ruled_path = f"{target}/checked"
-    overwrite_table(quality.with_all_rules(checked), ruled_path, "checked")
+    overwrite_table(quality.with_all_rules(checked.select("order_item_id", "order_id", "rules"), repeated),
+                    ruled_path, "checked")
     ruled = spark.read.parquet(ruled_path)
     return {
-        "clean": overwrite_table(quality.clean_rows(ruled), f"{target}/clean", "clean"),
+        "clean": overwrite_table(clean, f"{target}/clean", "clean"),
         "quarantine": overwrite_table(quality.violations_of(ruled), f"{target}/quarantine",
                                       "quarantine"),
     }
