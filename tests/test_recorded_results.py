@@ -29,10 +29,14 @@ def copy_extract(spark, root, days):
         table.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
 
 
-def test_a_rerun_replaces_only_its_own_date(spark, scratch):
+def test_a_rerun_replaces_only_its_own_date(spark, scratch, monkeypatch):
     days = ["2024-01-02", "2024-01-03"]
     copy_extract(spark, scratch, days)
+    tables, write = [], refresh.overwrite_table
+    monkeypatch.setattr(refresh, "overwrite_table", lambda df, path, name: (tables.append(name), write(df, path, name))[1])
     first = refresh.check_results_history(spark, scratch)
+    # The access log has no snapshots, so its tables are built once for all dates.
+    assert Counter(tables)["raw_orders"] == 2 and Counter(tables)["raw_web"] == Counter(tables)["rpt_web_traffic"] == 1
     rows = first.collect()
     assert Counter(r.run_date for r in rows) == dict.fromkeys(days, 86)
     assert len({(r.run_date, r.model, r.column_name, r.check) for r in rows}) == len(rows)
