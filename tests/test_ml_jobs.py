@@ -101,3 +101,19 @@ def test_prediction_table_covers_the_test_rows(spark, odd_dir, small_candidates)
     assert {tuple(r) for r in actual.collect()} == {
         tuple(r) for r in test.groupBy("late_delivery_risk").count().collect()}
     assert {r[0] for r in predictions.select("model_used").distinct().collect()} == {"boosted_trees"}
+
+
+def test_trees_are_fitted_on_checkpointed_vectors(spark, odd_dir, small_candidates, monkeypatch):
+    plans, make = [], models.classifier
+
+    class Noted:
+        def __init__(self, *args):
+            self.trees = make(*args)
+
+        def fit(self, rows):
+            plans.append(rows._jdf.queryExecution().toString())
+            return self.trees.fit(rows)
+    monkeypatch.setattr(models, "classifier", Noted)
+    assert ml_jobs.train_boosted_trees(spark, odd_dir).count() == 5
+    assert len(plans) == 1 and "ExistingRDD" in plans[0]
+    assert "Exchange" not in plans[0] and "FileScan" not in plans[0]
