@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,16 @@ def test_prediction_table_covers_the_test_rows(spark, odd_dir, small_candidates)
     assert {r[0] for r in predictions.select("model_used").distinct().collect()} == {"boosted_trees"}
 
 
+def test_both_candidates_are_fitted_at_the_same_time(spark, odd_dir, small_candidates, monkeypatch):
+    fit, both = models.fit_candidate, Barrier(2)
+
+    def fit_beside_the_other(*args):
+        both.wait(timeout=60)
+        return fit(*args)
+    monkeypatch.setattr(models, "fit_candidate", fit_beside_the_other)
+    assert ml_jobs.training_job(spark, odd_dir).count() > 0
+
+
 def test_trees_are_fitted_on_checkpointed_vectors(spark, odd_dir, small_candidates, monkeypatch):
     plans, make = [], models.classifier
 
