@@ -22,6 +22,9 @@ def vectors(spark):
     return VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows).cache()
 
 
+ARRAY_ROWS = boosting.ARRAY_ROWS
+
+
 @pytest.fixture(autouse=True)
 def arrays_for_few_rows(monkeypatch):
     monkeypatch.setattr(boosting, "ARRAY_ROWS", 0)
@@ -56,3 +59,12 @@ def test_many_values_are_binned_by_their_frequency():
     cuts = boosting.thresholds(values, 10)
     assert len(cuts) < 10 and cuts[0] == 0.5 and (np.diff(cuts) > 0).all()
     assert list(boosting.thresholds(np.array([3.0, 1.0, 1.0]), 10)) == [2.0]
+
+
+def test_half_a_million_rows_are_kept_as_arrays(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ARRAY_ROWS", ARRAY_ROWS)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("one row at a time"))
+    rows = spark.range(500_000).selectExpr("double(id % 5) a", "int(id % 5 > 2) late", "1.0D weight")
+    model = boosting.BoostedTrees(trees(maxIter=1, maxDepth=1)).fit(
+        VectorAssembler(inputCols=["a"], outputCol="features").transform(rows))
+    assert [t.numNodes for t in model.trees] == [3]
